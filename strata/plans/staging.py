@@ -15,6 +15,7 @@ from strata import schemas
 from strata.operators.projection import select_columns, stamp_lineage
 from strata.operators.setops import exact_dedup
 from strata.operators.windows import latest_per_key, newest_first
+from strata.plans import oracle
 from strata.plans.common import inputs, job_store
 
 LANDING_COLUMNS = [f.name for f in schemas.LANDING_SCHEMA.fields]
@@ -135,3 +136,27 @@ def late_arriving_versions(spark: SparkSession, root: str) -> DataFrame:
     """Lead versions that incremental runs would skip because a newer one was loaded first."""
     (landing,) = inputs(spark, root, "lead_landing")
     return late_versions(landing)
+
+
+LEAD_STAGING_BUILD_SQL = "WITH" + oracle.LEAD_STAGING_CTE + "\nSELECT * FROM lead_staging"
+
+PROSPECT_STAGING_BUILD_SQL = "WITH" + oracle.PROSPECT_STAGING_CTE + "\nSELECT * FROM prospect_staging"
+
+LANDING_EXACT_DEDUP_SQL = "SELECT DISTINCT * FROM lead_landing"
+
+LEAD_DAY_BACKFILL_SQL = """
+SELECT *, 'sfdc' AS source_system_name, 'salesforce_lead' AS source_system_primary_table_name,
+       ID AS source_system_primary_key, SFK_RECORD_UPDATE_DT AS landing_updated_date_time,
+       CAST(1 AS BIGINT) AS rnk
+FROM lead_landing WHERE LOAD_DATETIME < TIMESTAMP '2024-07-02 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY ID
+                           ORDER BY SFK_RECORD_UPDATE_DT DESC NULLS LAST, LOAD_DATETIME DESC NULLS LAST) = 1"""
+
+LATE_ARRIVING_VERSIONS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM lead_landing WHERE ID IS NOT NULL AND SFK_RECORD_UPDATE_DT IS NOT NULL),
+p AS (SELECT r.ID, r.LOAD_DATETIME, r.SFK_RECORD_UPDATE_DT, r.INPUT_FILE_NAME,
+             (SELECT max(e.SFK_RECORD_UPDATE_DT) FROM v e WHERE e.ID = r.ID AND e.LOAD_DATETIME < r.LOAD_DATETIME)
+               AS newest_prior_update
+      FROM v r)
+SELECT *, CAST(floor(date_diff('microsecond', SFK_RECORD_UPDATE_DT, newest_prior_update) / 1000000) AS BIGINT) AS lag_seconds
+FROM p WHERE newest_prior_update > SFK_RECORD_UPDATE_DT"""

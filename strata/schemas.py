@@ -6,7 +6,21 @@ columns do not cast to them fails the read.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 # CRM lead extract, in landing order (the columns the extract carries).
 LANDING_DDL = """
@@ -139,9 +153,34 @@ CURATED_LEAD_COLUMNS: list[tuple[str, str]] = [
 CLOSED_STATUSES = ("Closed - Converted", "Closed - Not Converted")
 
 
+_SIMPLE_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "boolean": BooleanType(),
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "double": DoubleType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+_DECIMAL = re.compile(r"^decimal\((\d+),(\d+)\)$")
+
+
+def spark_type(name: str) -> DataType:
+    """The Spark type of a simple type name such as ``string`` or ``decimal(38,0)``."""
+    name = name.strip().lower()
+    match = _DECIMAL.match(name)
+    if match:
+        return DecimalType(int(match.group(1)), int(match.group(2)))
+    return _SIMPLE_TYPES[name]
+
+
 def schema(ddl: str) -> StructType:
-    """A StructType from a DDL column list."""
-    return StructType.fromDDL(" ".join(ddl.split()))
+    """A nullable StructType from ``name type, name type, ...``."""
+    fields = []
+    for part in re.split(r",(?![^(]*\))", " ".join(ddl.split())):
+        name, dtype = part.strip().split(" ", 1)
+        fields.append(StructField(name, spark_type(dtype), True))
+    return StructType(fields)
 
 
 LANDING_SCHEMA = schema(LANDING_DDL)
