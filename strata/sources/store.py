@@ -1,20 +1,22 @@
 """A folder of immutable table versions with atomic replacement.
 
-Each write goes to a new version folder; a version becomes visible only after
-Spark's job commit writes its ``_SUCCESS`` marker. Readers take the newest
-committed version, so a write that stops halfway leaves the previous table
-readable and unchanged, and rerunning it simply writes the next version.
-Older versions stay on disk, so a reader holding the previous snapshot keeps
-working while the new one is written.
+Each write goes to a new folder ``v<number>_<attempt>``; a version becomes
+visible only after Spark's job commit writes its ``_SUCCESS`` marker.
+Readers take the newest committed version, so a write that stops halfway
+leaves the previous table readable and unchanged, and rerunning it writes the
+same version number again under a fresh attempt folder. Nothing is ever
+deleted or overwritten: older versions stay on disk, so a reader holding the
+previous snapshot keeps working while the new one is written.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})_([0-9a-f]{8})$")
 
 
 class TableStore:
@@ -28,24 +30,22 @@ class TableStore:
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
 
-    def _versions(self, name: str) -> list[tuple[int, bool]]:
+    def _committed(self, name: str) -> dict[int, str]:
+        """Committed versions of ``name``: number -> folder."""
         folder = self._Path(f"{self.root}/{name}")
         if not self._fs.exists(folder):
-            return []
-        found = []
+            return {}
+        found: dict[int, str] = {}
         for status in self._fs.listStatus(folder):
             match = _VERSION.match(status.getPath().getName())
-            if match and status.isDirectory():
-                done = self._fs.exists(self._Path(status.getPath(), "_SUCCESS"))
-                found.append((int(match.group(1)), done))
-        return sorted(found)
+            if match and status.isDirectory() and self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
+                found.setdefault(int(match.group(1)), status.getPath().toString())
+        return found
 
     def location(self, name: str) -> str | None:
         """Folder of the newest committed version, or None if there is none."""
-        committed = [v for v, done in self._versions(name) if done]
-        if not committed:
-            return None
-        return f"{self.root}/{name}/v{committed[-1]:08d}"
+        committed = self._committed(name)
+        return committed[max(committed)] if committed else None
 
     def exists(self, name: str) -> bool:
         return self.location(name) is not None
@@ -53,17 +53,31 @@ class TableStore:
     def read(self, name: str) -> DataFrame | None:
         """The newest committed version of ``name``, or None before the first write."""
         where = self.location(name)
-        if where is None:
-            return None
-        return self.spark.read.parquet(where)
+        return None if where is None else self.spark.read.parquet(where)
+
+    def has_version(self, name: str, version: int) -> bool:
+        """Whether version ``version`` of ``name`` is committed."""
+        return version in self._committed(name)
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Stores ``df`` as the next version of ``name`` and returns it read back."""
-        versions = self._versions(name)
-        number = (versions[-1][0] + 1) if versions else 1
-        where = f"{self.root}/{name}/v{number:08d}"
+    def read_version(self, name: str, version: int) -> DataFrame | None:
+        """A given committed version, or None if it is not committed."""
+        where = self._committed(name).get(version)
+        return None if where is None else self.spark.read.parquet(where)
+
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+              version: int | None = None) -> DataFrame:
+        """Stores ``df`` as the next (or the given) version of ``name`` and returns it read back."""
+        if version is None:
+            committed = self._committed(name)
+            version = max(committed) + 1 if committed else 1
+        where = f"{self.root}/{name}/v{version:08d}_{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(where)
         return self.spark.read.parquet(where)
+
+    def read_all(self, name: str) -> DataFrame | None:
+        """All committed versions of ``name`` together (for tables kept as one part per batch)."""
+        committed = self._committed(name)
+        return self.spark.read.parquet(*committed.values()) if committed else None
