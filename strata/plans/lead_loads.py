@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.functions.keys import surrogate_key
 from strata.functions.numbers import round_plain_decimal
 from strata.operators.audit import Run, audit_columns, audit_names, upsert
-from strata.operators.projection import after_high_water_mark, apply_contract, curate
+from strata.operators.projection import after_high_water_mark, apply_contract, curate, stamp_lineage
+from strata.operators.windows import latest_per_key, newest_first
 from strata.plans import oracle
 from strata.plans.common import DEFAULT_RUN, inputs, job_store
+from strata.session import run_dir
 from strata.plans.staging import stage_leads
 from strata.sources.store import TableStore
 
@@ -61,20 +63,24 @@ def lead_contract_rows(staged: DataFrame, extra: dict[str, str | Column] | None
 
 
 def incremental_load(staged: DataFrame, target: DataFrame | None, run: Run = DEFAULT_RUN,
-                     extra: dict[str, str | Column] | None = None, with_tag: bool = False) -> DataFrame:
+                     extra: dict[str, str | Column] | None = None, with_tag: bool = False,
+                     mark=None, keys_unique: bool = False) -> DataFrame:
     """One incremental step: mark, contract, audit, tag and upsert against one target snapshot.
 
     The tag (``I`` for a new key, ``U`` for a known one) comes from the same
     join as the audit columns; it is returned only with ``with_tag`` and never
     stored. With no target every staging row enters, NULL marks included.
+    ``mark`` may pass the target's high-water mark when the caller already
+    knows it; ``keys_unique`` skips the duplicate-key check for batches whose
+    keys are unique by construction (one staging row per ID).
     """
     upstream = lead_contract_rows(staged, extra)
-    batch = after_high_water_mark(upstream, target, WATERMARK)
+    batch = after_high_water_mark(upstream, target, WATERMARK, mark=mark)
     typed = apply_contract(batch, CONTRACT + [(c, None) for c in (extra or {})])
     audited = audit_columns(typed, target, KEY, ZONE, run, tag="change_type")
     if with_tag:
         return audited
-    return upsert(target, audited.drop("change_type"), [KEY])
+    return upsert(target, audited.drop("change_type"), [KEY], check_unique=not keys_unique)
 
 
 def _target_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -151,26 +157,137 @@ def lead_schema_evolution_load(spark: SparkSession, root: str) -> DataFrame:
     return job_store(spark, "sales_lead_widened").write("sales_lead", out)
 
 
+def replay_marks(landing: DataFrame, target: DataFrame, days_from: dt.date) -> list[tuple[dt.date, object]]:
+    """Each replayed load day with the high-water mark in force before it, from one small aggregate.
+
+    Rows that pass a mark raise it to their own update time and the others
+    leave it, so the mark before day D is the greatest of the starting mark
+    and every update time loaded on earlier replayed days.
+    """
+    day_col = F.to_date("LOAD_DATETIME")
+    per_day = (landing.where(day_col >= F.lit(days_from)).groupBy(day_col.alias("d"))
+               .agg(F.max("SFK_RECORD_UPDATE_DT").alias("m")).orderBy("d").collect())
+    mark = target.agg(F.max(WATERMARK)).first()[0]
+    out = []
+    for row in per_day:
+        out.append((row["d"], mark))
+        if row["m"] is not None and (mark is None or row["m"] > mark):
+            mark = row["m"]
+    return out
+
+
+def replay_days(store: TableStore, by_day: str, marks: list[tuple[dt.date, object]]) -> DataFrame:
+    """Applies one incremental step per day in order, writing the target after each.
+
+    Version 1 of the stored target is the starting table and version k + 1
+    the table after the k-th day, so a stopped replay resumes after the last
+    day it wrote. ``by_day`` holds the replayed extract rows partitioned by
+    load date, so each day reads only its own partition.
+    """
+    spark = store.spark
+    done = max(store._committed("sales_lead")) if store.exists("sales_lead") else 0
+    current = store.read("sales_lead")
+    for number, (day, mark) in enumerate(marks, start=2):
+        if number <= done:
+            continue
+        rows = spark.read.schema(schemas.LANDING_SCHEMA).parquet(f"{by_day}/__load_date={day.isoformat()}")
+        run = Run(f"run-{day:%Y%m%d}", dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
+        step = incremental_load(stage_leads(rows), current, run, mark=mark, keys_unique=True)
+        current = store.write("sales_lead", step, version=number)
+    return current
+
+
+def _run_of(day: Column):
+    return (F.concat(F.lit("run-"), F.date_format(day, "yyyyMMdd")),
+            F.date_add(day, 1).cast("timestamp_ntz"))
+
+
+def replay_changes(landing: DataFrame, target: DataFrame, first_day: dt.date) -> DataFrame:
+    """Every daily step's upserted rows of a load-day replay, computed in one pass.
+
+    Equivalent to running the incremental load once per load day from
+    ``first_day`` on: the mark in force before day D is the greatest of the
+    target's mark and every update time loaded on earlier replayed days (rows
+    that pass raise the mark to their own time, the others leave it). So each
+    day's batch (that day's staging rows newer than its mark) is known without
+    running the earlier days, and a key's audit columns follow from the days
+    it passed: created from the target, else its first passing day; version
+    the target's plus its k-th passing day. One row per (day, key) that
+    passed, with ``__day``.
+    """
+    day_col = F.to_date("LOAD_DATETIME")
+    rows = landing.where(day_col >= F.lit(first_day)).withColumn("__day", day_col)
+    staged = latest_per_key(stamp_lineage(rows, "sfdc", "salesforce_lead", "ID", "SFK_RECORD_UPDATE_DT"),
+                            ["__day", "ID"], newest_first("SFK_RECORD_UPDATE_DT", "LOAD_DATETIME"), rank_col=None)
+    start_mark = target.agg(F.max(WATERMARK).alias("__m0"))
+    per_day = rows.groupBy("__day").agg(F.max("SFK_RECORD_UPDATE_DT").alias("__dmax"))
+    earlier = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_day.join(start_mark, how="left").select(
+        "__day", F.greatest(F.col("__m0"), F.max("__dmax").over(earlier)).alias("__mark"))
+    passed = staged.join(marks, "__day").where(
+        F.col("__mark").isNull() | (F.col("SFK_RECORD_UPDATE_DT") > F.col("__mark")))
+    mapped = apply_contract(lead_contract_rows(passed, extra={"__day": F.col("__day")}),
+                            CONTRACT + [("__day", None)])
+    prev = target.select(F.col(KEY).alias("__pk"), F.col(f"{ZONE}_created_batch_id").alias("__cb"),
+                         F.col(f"{ZONE}_created_date_time").alias("__ct"),
+                         F.col(f"{ZONE}_record_version").cast("bigint").alias("__pv"))
+    per_key = Window.partitionBy(KEY).orderBy("__day")
+    first = F.min("__day").over(Window.partitionBy(KEY))
+    first_batch, first_time = _run_of(first)
+    batch, time = _run_of(F.col("__day"))
+    joined = mapped.join(prev, mapped[KEY] == prev["__pk"], "left")
+    return joined.select(
+        *CONTRACT_NAMES,
+        F.coalesce("__cb", first_batch).alias(f"{ZONE}_created_batch_id"),
+        F.coalesce("__ct", first_time).alias(f"{ZONE}_created_date_time"),
+        batch.alias(f"{ZONE}_updated_batch_id"),
+        time.alias(f"{ZONE}_updated_date_time"),
+        (F.coalesce("__pv", F.lit(0).cast("bigint")) + F.row_number().over(per_key)).cast("bigint")
+        .alias(f"{ZONE}_record_version"),
+        F.when(F.col("__pk").isNotNull() | (F.row_number().over(per_key) > 1), "U").otherwise("I")
+        .alias("change_type"),
+        "__day")
+
+
+def target_after_replay(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """The target after all replayed days: each key's last change replaces it, others stay."""
+    last = latest_per_key(changes, [KEY], [F.col("__day").desc()], rank_col=None)
+    return upsert(target, last.drop("__day", "change_type"), [KEY], check_unique=False)
+
+
 def incremental_replay_by_load_day(spark: SparkSession, root: str, first_day: str = "2024-07-01") -> DataFrame:
     """Replays the incremental load once per load day in date order, as a daily scheduler would.
 
-    Each day's staging is built from the rows loaded that day only; each step
-    uses the target written by the previous step and is written before the
-    next begins, so a stopped replay resumes from the last written day. The
-    list of days is a small distinct aggregate of the load dates.
+    All days are computed in one pass (see :func:`replay_changes`): the rows
+    each day's step upserts, with that day's batch id and audit values, are
+    written as a change log keyed by day, so the target as of any day
+    is the starting target overlaid with the log up to that day, and a
+    stopped replay resumes from the written log. The final target is then
+    written as a new table version. Per-day writes of the whole target are
+    avoided: the work is one shuffle per key, not one full rewrite per day.
     """
     landing, target = inputs(spark, root, "lead_landing", "lead_target_snapshot")
+    base = run_dir(spark, "sales_lead_replay")
+    store = TableStore(spark, f"{base}/tables")
+    changes = store.read("sales_lead_changes")
+    if changes is None:
+        changes = store.write("sales_lead_changes",
+                              replay_changes(landing, target, dt.date.fromisoformat(first_day)))
+    return store.write("sales_lead", target_after_replay(target, changes))
+
+
+def replay_loop(spark: SparkSession, root: str, first_day: str = "2024-07-01") -> DataFrame:
+    """The same replay as a sequential loop of daily incremental loads, writing the target each day."""
+    landing, target = inputs(spark, root, "lead_landing", "lead_target_snapshot")
     start = dt.date.fromisoformat(first_day)
+    base = run_dir(spark, "sales_lead_replay_loop")
+    store = TableStore(spark, f"{base}/tables")
+    by_day = f"{base}/extract_by_day"
     day_col = F.to_date("LOAD_DATETIME")
-    days = [r[0] for r in landing.where(day_col >= F.lit(start)).select(day_col.alias("d")).distinct()
-            .orderBy("d").collect()]
-    store = job_store(spark, "sales_lead_replay")
-    current = store.write("sales_lead", target)
-    for day in days:
-        rows = landing.where(day_col == F.lit(day))
-        run = Run(f"run-{day:%Y%m%d}", dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
-        current = store.write("sales_lead", incremental_load(stage_leads(rows), current, run))
-    return current
+    (landing.where(day_col >= F.lit(start)).withColumn("__load_date", day_col)
+     .repartition("__load_date").write.partitionBy("__load_date").parquet(by_day))
+    store.write("sales_lead", target, version=1)
+    return replay_days(store, by_day, replay_marks(landing, target, start))
 
 
 def change_feed(staged: DataFrame, target: DataFrame) -> DataFrame:

@@ -23,3 +23,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, duck, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, duck)
+
+
+def test_one_pass_replay_equals_daily_loop(spark, sf001):
+    one_pass = lead_loads.incremental_replay_by_load_day(spark, sf001, first_day="2024-12-10")
+    loop = lead_loads.replay_loop(spark, sf001, first_day="2024-12-10")
+    assert sorted(map(tuple, one_pass.collect())) == sorted(map(tuple, loop.collect()))
