@@ -4,23 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from strata import schemas
 from strata.plans.common import inputs
 from strata.plans.staging import LANDING_COLUMNS
 from strata.session import run_dir
+from strata.sources.sinks import create_or_replace
 from strata.sources.tables import env_scan
 
 PARTITIONS = ["PARTITION_YEAR", "PARTITION_MONTH", "PARTITION_DAY"]
 
 
-def create_or_replace(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Replaces the table at ``location`` with an empty table of ``schema``."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
-    return spark.read.schema(schema).parquet(location)
-
-
 def append_rows(df: DataFrame, location: str) -> None:
     """Appends rows to the table at ``location`` (new files, existing ones untouched)."""
     df.write.mode("append").parquet(location)

@@ -24,6 +24,7 @@ from strata.plans import oracle
 from strata.plans.common import DEFAULT_RUN, inputs, job_store
 from strata.session import run_dir
 from strata.plans.staging import stage_leads
+from strata.sources.sinks import publish_view
 from strata.sources.store import TableStore
 
 KEY = "sales_lead_row_id"
@@ -100,15 +101,9 @@ def curated_view(conformed: DataFrame) -> DataFrame:
     return curate(conformed, schemas.CURATED_LEAD_COLUMNS)
 
 
-def publish_view(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Publishes the curated view of the table stored at ``location`` under ``name``.
-
-    The view holds a query, not rows: it reads the stored files whenever it
-    is queried.
-    """
-    cols = ", ".join(f"`{src}` AS `{out}`" for out, src in schemas.CURATED_LEAD_COLUMNS)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {cols} FROM parquet.`{location}`")
-    return spark.table(name)
+def publish_curated(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Publishes the curated view of the conformed lead table stored at ``location`` under ``name``."""
+    return publish_view(spark, name, location, schemas.CURATED_LEAD_COLUMNS)
 
 
 def lead_curated_view(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +111,7 @@ def lead_curated_view(spark: SparkSession, root: str) -> DataFrame:
     store = job_store(spark, "sales_lead_curated")
     target = _target_snapshot(spark, root)
     store.write("sales_lead", target)
-    return publish_view(spark, "sales_lead_v", store.location("sales_lead"))
+    return publish_curated(spark, "sales_lead_v", store.location("sales_lead"))
 
 
 def lead_full_refresh_chain(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +120,7 @@ def lead_full_refresh_chain(spark: SparkSession, root: str) -> DataFrame:
     store = job_store(spark, "sales_lead_full_refresh")
     staged = store.write("lead_staging", stage_leads(landing))
     store.write("sales_lead", incremental_load(staged, None))
-    return publish_view(spark, "sales_lead_v", store.location("sales_lead"))
+    return publish_curated(spark, "sales_lead_v", store.location("sales_lead"))
 
 
 def _run_once(store: TableStore, staged: DataFrame, run: Run, extra=None) -> DataFrame:

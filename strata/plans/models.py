@@ -174,3 +174,34 @@ def incremental_model(
     typed = apply_contract(batch, list(contract) + [(c, None) for c in extra])
     audited = audit_columns(typed, target, key, zone, run, tag=None)
     return upsert(target, audited, [key])
+
+
+def staging_model(landing: DataFrame, columns: Sequence[str], system: str, table: str, key: str,
+                  updated: str, loaded: str, nulls_first: bool = False, missing: str = "error") -> DataFrame:
+    """Select, stamp lineage and keep the latest version per key (see :mod:`strata.plans.staging`)."""
+    from strata.plans.staging import staging_model as _staging
+
+    return _staging(landing, list(columns), system, table, key, updated, loaded, nulls_first, missing)
+
+
+def _with_zone(spec: ModelSpec, zone: str) -> ModelSpec:
+    if spec.zone.strip().lower() != zone:
+        raise ValueError(f"model {spec.name!r} is in zone {spec.zone!r}, not {zone!r}")
+    return spec
+
+
+def sanitized_model(spec: ModelSpec, inputs: Mapping[str, DataFrame], target: DataFrame | None, run: Run) -> DataFrame:
+    """Sanitized zone: branches, union, surrogate key first, audit columns, contract, change tag."""
+    return build_model(_with_zone(spec, "sanitized"), inputs, target, run)
+
+
+def conformed_model(spec: ModelSpec, inputs: Mapping[str, DataFrame], target: DataFrame | None, run: Run) -> DataFrame:
+    """Conformed zone: merge rules inside each branch, then union, audit columns, contract, change tag."""
+    return build_model(_with_zone(spec, "conformed"), inputs, target, run)
+
+
+def mapped_model(spec: ModelSpec, inputs: Mapping[str, DataFrame], target: DataFrame | None, run: Run) -> DataFrame:
+    """Any other zone: mapped branches keyed on a mapped column, with audit columns and change tag."""
+    if spec.zone.strip().lower() in ("sanitized", "conformed"):
+        raise ValueError(f"model {spec.name!r} is in zone {spec.zone!r}; use its own builder")
+    return build_model(spec, inputs, target, run)
