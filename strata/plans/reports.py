@@ -16,7 +16,7 @@ from strata.operators.ranking import first_and_last, top_k_with_ties
 from strata.plans import oracle
 from strata.plans.common import inputs
 from strata.plans.staging import LANDING_COLUMNS, current_leads, stage_leads, stage_prospects
-from strata.schemas import CLOSED_STATUSES
+from strata.schemas import CLOSED_STATUSES, LANDING_SCHEMA
 
 def is_open():
     """STATUS is not a closed status; NULL counts as open."""
@@ -586,3 +586,14 @@ SELECT lead_id, count(*) AS touches,
        first(utm_source ORDER BY submitted_at DESC, submission_id DESC) AS last_touch_source,
        first(utm_campaign ORDER BY submitted_at DESC, submission_id DESC) AS last_touch_campaign
 FROM linked GROUP BY 1"""
+
+
+def _profile_sql(name: str, is_text: bool) -> str:
+    blank = f"count(*) FILTER (WHERE trim({name}) = '')" if is_text else "0"
+    return (f"SELECT '{name}' AS column_name, count(*) - count({name}) AS null_count, "
+            f"count({name}) AS non_null_count, count(DISTINCT {name}) AS distinct_count, "
+            f"CAST({blank} AS BIGINT) AS blank_count FROM lead_landing")
+
+
+LEAD_DATA_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    _profile_sql(f.name, f.dataType.simpleString() == "string") for f in LANDING_SCHEMA.fields)

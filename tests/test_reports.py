@@ -19,6 +19,7 @@ CASES = [
     (reports.lead_revenue_parse, reports.LEAD_REVENUE_PARSE_SQL),
     (reports.crm_duplicate_emails, reports.CRM_DUPLICATE_EMAILS_SQL),
     (reports.load_volume_monitor, reports.LOAD_VOLUME_MONITOR_SQL),
+    (reports.lead_data_quality_report, reports.LEAD_DATA_QUALITY_REPORT_SQL),
     (reports.layer_reconciliation, reports.LAYER_RECONCILIATION_SQL),
     (reports.prospect_link_validation, reports.PROSPECT_LINK_VALIDATION_SQL),
     (reports.prospect_score_movers, reports.PROSPECT_SCORE_MOVERS_SQL),
