@@ -25,8 +25,9 @@ def status_history(landing: DataFrame) -> DataFrame:
     """
     versions = exact_dedup(landing.where(F.col("ID").isNotNull() & F.col("SFK_RECORD_UPDATE_DT").isNotNull())
                            .select(*LANDING_COLUMNS))
-    order = [F.col(c).asc_nulls_first() for c in ["SFK_RECORD_UPDATE_DT", "LOAD_DATETIME", *STATE]]
-    periods = change_periods(versions, "ID", order, STATE, "SFK_RECORD_UPDATE_DT")
+    order = ["SFK_RECORD_UPDATE_DT", "LOAD_DATETIME", *STATE]
+    periods = change_periods(versions, "ID", order, STATE, "SFK_RECORD_UPDATE_DT",
+                             bucket=F.to_date("SFK_RECORD_UPDATE_DT"))
     return periods.select(F.col("ID").alias("lead_id"), "version_no",
                           *[F.col(c).alias(STATE_NAMES[c]) for c in STATE],
                           "valid_from", "valid_to", "is_current")
@@ -60,12 +61,16 @@ LEAD_SCD2_HISTORY_SQL = "WITH" + _HISTORY_CTE + "\nSELECT * FROM history"
 
 
 def status_transitions(history: DataFrame) -> DataFrame:
-    """How often each status was followed by each other status, and by how many leads."""
-    w = Window.partitionBy("lead_id").orderBy("version_no")
-    nxt = history.select("lead_id", F.col("lead_status").alias("s0"),
-                         F.lead("lead_status").over(w).alias("s1"),
-                         F.lead("version_no").over(w).alias("v1"))
-    moved = nxt.where(F.col("v1").isNotNull() & ~F.col("s0").eqNullSafe(F.col("s1")))
+    """How often each status was followed by each other status, and by how many leads.
+
+    Consecutive periods are paired by an equi-join on (lead, version number
+    + 1), which spreads even a lead with a very long history evenly.
+    """
+    a = history.select("lead_id", "version_no", F.col("lead_status").alias("s0"))
+    b = history.select(F.col("lead_id").alias("__lid"), (F.col("version_no") - 1).alias("__v"),
+                       F.col("lead_status").alias("s1"))
+    pairs = a.join(b, (a["lead_id"] == b["__lid"]) & (a["version_no"] == b["__v"]))
+    moved = pairs.where(~F.col("s0").eqNullSafe(F.col("s1")))
     return moved.groupBy(F.coalesce("s0", F.lit("unknown")).alias("from_status"),
                          F.coalesce("s1", F.lit("unknown")).alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("lead_id").alias("leads"))

@@ -84,6 +84,22 @@ def incremental_load(staged: DataFrame, target: DataFrame | None, run: Run = DEF
     return upsert(target, audited.drop("change_type"), [KEY], check_unique=not keys_unique)
 
 
+def staged_after_mark(landing: DataFrame, target: DataFrame | None) -> tuple[DataFrame, object]:
+    """Staging rows newer than the target's mark, reading only versions newer than the mark.
+
+    A lead's latest version (newest update time, NULLs last) is newer than
+    the mark exactly when some version of it is, and then it is the latest of
+    those newer versions too. So the mark can filter the extract before the
+    latest version is chosen: the scan skips row groups whose update times are
+    all older, and only the new versions are shuffled. Returns the staged rows
+    and the mark (None when every row must enter).
+    """
+    mark = None if target is None else target.agg(F.max(WATERMARK)).first()[0]
+    if mark is not None:
+        landing = landing.where(F.col("SFK_RECORD_UPDATE_DT") > F.lit(mark))
+    return stage_leads(landing), mark
+
+
 def _target_snapshot(spark: SparkSession, root: str) -> DataFrame:
     (target,) = inputs(spark, root, "lead_target_snapshot")
     return target
@@ -92,7 +108,8 @@ def _target_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def lead_conformed_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Loads new staging versions into the stored conformed lead table and writes the new table."""
     landing, target = inputs(spark, root, "lead_landing", "lead_target_snapshot")
-    out = incremental_load(stage_leads(landing), target)
+    staged, mark = staged_after_mark(landing, target)
+    out = incremental_load(staged, target, mark=mark)
     return job_store(spark, "sales_lead").write("sales_lead", out)
 
 
@@ -123,9 +140,10 @@ def lead_full_refresh_chain(spark: SparkSession, root: str) -> DataFrame:
     return publish_curated(spark, "sales_lead_v", store.location("sales_lead"))
 
 
-def _run_once(store: TableStore, staged: DataFrame, run: Run, extra=None) -> DataFrame:
+def _run_once(store: TableStore, landing: DataFrame, run: Run, extra=None) -> DataFrame:
     target = store.read("sales_lead")
-    return store.write("sales_lead", incremental_load(staged, target, run, extra=extra))
+    staged, mark = staged_after_mark(landing, target)
+    return store.write("sales_lead", incremental_load(staged, target, run, extra=extra, mark=mark))
 
 
 def lead_incremental_restart(spark: SparkSession, root: str) -> DataFrame:
@@ -139,16 +157,16 @@ def lead_incremental_restart(spark: SparkSession, root: str) -> DataFrame:
     landing, target = inputs(spark, root, "lead_landing", "lead_target_snapshot")
     store = job_store(spark, "sales_lead_restart")
     store.write("sales_lead", target)
-    staged = stage_leads(landing)
-    _run_once(store, staged, DEFAULT_RUN)
-    return _run_once(store, staged, DEFAULT_RUN)
+    _run_once(store, landing, DEFAULT_RUN)
+    return _run_once(store, landing, DEFAULT_RUN)
 
 
 def lead_schema_evolution_load(spark: SparkSession, root: str) -> DataFrame:
     """Incremental load whose batch brings industry and employee count; the table widens."""
     landing, target = inputs(spark, root, "lead_landing", "lead_target_snapshot")
     extra = {"industry": F.col("INDUSTRY"), "number_of_employees": F.col("NUMBEROFEMPLOYEES")}
-    out = incremental_load(stage_leads(landing), target, extra=extra)
+    staged, mark = staged_after_mark(landing, target)
+    out = incremental_load(staged, target, extra=extra, mark=mark)
     return job_store(spark, "sales_lead_widened").write("sales_lead", out)
 
 

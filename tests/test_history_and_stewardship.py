@@ -22,3 +22,42 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, duck, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, duck)
+
+
+def test_bucketed_periods_equal_one_window_per_key(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from strata.operators.windows import change_periods
+    from strata.sources.tables import read_table
+
+    landing = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), "lead_landing")
+    versions = landing.where(F.col("ID").isNotNull() & F.col("SFK_RECORD_UPDATE_DT").isNotNull()).distinct()
+    order = ["SFK_RECORD_UPDATE_DT", "LOAD_DATETIME", *history.STATE]
+    by_day = change_periods(versions, "ID", order, history.STATE, "SFK_RECORD_UPDATE_DT",
+                            bucket=F.to_date("SFK_RECORD_UPDATE_DT"))
+    whole = change_periods(versions, "ID", order, history.STATE, "SFK_RECORD_UPDATE_DT")
+    assert sorted(map(tuple, by_day.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_periods_across_days_with_returning_state(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from strata.operators.windows import change_periods
+
+    t = dt.datetime(2024, 1, 1)
+    # Made-up versions of one lead over four days: A, A, B (same day), A again, then NULL status twice.
+    rows = [("L", t, "A"), ("L", t + dt.timedelta(hours=5), "A"), ("L", t + dt.timedelta(hours=6), "B"),
+            ("L", t + dt.timedelta(days=1), "A"), ("L", t + dt.timedelta(days=2), None),
+            ("L", t + dt.timedelta(days=3), None)]
+    df = spark.createDataFrame(rows, "id string, ts timestamp_ntz, s string")
+    got = change_periods(df, "id", ["ts", "s"], ["s"], "ts", bucket=F.to_date("ts")).orderBy("version_no").collect()
+    assert [(r["version_no"], r["s"], r["valid_from"], r["valid_to"], r["is_current"]) for r in got] == [
+        (1, "A", t, t + dt.timedelta(hours=6), False),
+        (2, "B", t + dt.timedelta(hours=6), t + dt.timedelta(days=1), False),
+        (3, "A", t + dt.timedelta(days=1), t + dt.timedelta(days=2), False),
+        (4, None, t + dt.timedelta(days=2), None, True),
+    ]
