@@ -19,11 +19,11 @@ from strata.functions.keys import surrogate_key
 from strata.functions.numbers import round_plain_decimal
 from strata.operators.audit import Run, audit_columns, audit_names, upsert
 from strata.operators.projection import after_high_water_mark, apply_contract, curate, stamp_lineage
-from strata.operators.windows import latest_per_key, newest_first
+from strata.operators.windows import latest_per_key
 from strata.plans import oracle
 from strata.plans.common import DEFAULT_RUN, inputs, job_store
 from strata.session import run_dir
-from strata.plans.staging import stage_leads
+from strata.plans.staging import LANDING_COLUMNS, stage_leads, version_order
 from strata.sources.sinks import publish_view
 from strata.sources.store import TableStore
 
@@ -231,7 +231,8 @@ def replay_changes(landing: DataFrame, target: DataFrame, first_day: dt.date) ->
     day_col = F.to_date("LOAD_DATETIME")
     rows = landing.where(day_col >= F.lit(first_day)).withColumn("__day", day_col)
     staged = latest_per_key(stamp_lineage(rows, "sfdc", "salesforce_lead", "ID", "SFK_RECORD_UPDATE_DT"),
-                            ["__day", "ID"], newest_first("SFK_RECORD_UPDATE_DT", "LOAD_DATETIME"), rank_col=None)
+                            ["__day", "ID"], version_order("SFK_RECORD_UPDATE_DT", "LOAD_DATETIME", LANDING_COLUMNS),
+                            rank_col=None)
     start_mark = target.agg(F.max(WATERMARK).alias("__m0"))
     per_day = rows.groupBy("__day").agg(F.max("SFK_RECORD_UPDATE_DT").alias("__dmax"))
     earlier = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from strata.operators.audit import Run
 from strata.operators.survivorship import Tier
-from strata.operators.windows import latest_per_key, newest_first
+from strata.operators.windows import latest_per_key
 from strata.plans import oracle
 from strata.plans.common import DEFAULT_RUN, inputs, job_store
 from strata.plans.models import build_model
 from strata.plans.spec import Branch, ColumnSpec, Lookup, ModelSpec
-from strata.plans.staging import stage_leads
+from strata.plans.staging import stage_leads, version_order
 from strata.sources.tables import named_inputs
 
 # --- sanitized --------------------------------------------------------------
@@ -68,8 +68,8 @@ def person_inputs(landing: DataFrame, prospects: DataFrame, web: DataFrame, user
     prospect (newest ``updated_at``, NULLs last, then newest ``synced_at``),
     left out when deleted. ``web``: one row per submission_id. ``users``: CRM users.
     """
-    latest_prospects = latest_per_key(prospects, ["prospect_id"], newest_first("updated_at", "synced_at"),
-                                      rank_col=None)
+    order = version_order("updated_at", "synced_at", prospects.columns)
+    latest_prospects = latest_per_key(prospects, ["prospect_id"], order, rank_col=None)
     live_prospects = latest_prospects.where(~F.coalesce(F.col("is_deleted"), F.lit(False)))
     return named_inputs({
         "leads": stage_leads(landing),

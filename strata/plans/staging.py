@@ -22,6 +22,16 @@ LANDING_COLUMNS = [f.name for f in schemas.LANDING_SCHEMA.fields]
 PROSPECT_COLUMNS = [f.name for f in schemas.PROSPECT_SCHEMA.fields]
 
 
+def version_order(updated: str, loaded: str, columns: list[str], nulls_first: bool = False) -> list:
+    """Newest update time, then newest load time, then a fixed choice among full ties.
+
+    Versions tied on both times are told apart by a 64-bit hash of the whole
+    row, so the same row survives on every run and on every recomputation of
+    a lost task; rows equal in every column are interchangeable anyway.
+    """
+    return [*newest_first(updated, loaded, nulls_first), F.xxhash64(*columns).desc()]
+
+
 def staging_model(
     landing: DataFrame,
     columns: list[str],
@@ -36,7 +46,7 @@ def staging_model(
     """Select, stamp lineage, keep the latest version per key (with ``rnk`` = 1)."""
     selected = select_columns(landing, columns, missing=missing)
     stamped = stamp_lineage(selected, system, table, key, updated)
-    return latest_per_key(stamped, [key], newest_first(updated, loaded, nulls_first))
+    return latest_per_key(stamped, [key], version_order(updated, loaded, columns, nulls_first))
 
 
 def stage_leads(landing: DataFrame) -> DataFrame:
@@ -71,7 +81,7 @@ def merge_staging(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     keep = stored.join(touched, stored["ID"].eqNullSafe(touched["ID"]), "left_anti")
     compete = stored.join(touched, stored["ID"].eqNullSafe(touched["ID"]), "left_semi").drop("rnk")
     ranked = latest_per_key(compete.unionByName(fresh), ["ID"],
-                            newest_first("SFK_RECORD_UPDATE_DT", "LOAD_DATETIME"))
+                            version_order("SFK_RECORD_UPDATE_DT", "LOAD_DATETIME", LANDING_COLUMNS))
     return keep.unionByName(ranked)
 
 

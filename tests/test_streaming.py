@@ -55,3 +55,42 @@ def test_ingest_restart_neither_loses_nor_duplicates(spark, duck, sf001):
     again = web_forms.run_ingest(spark, sf001, base)
     assert again.read_all("web_submissions").count() == n
     assert n == duck.sql("SELECT count(DISTINCT submission_id) FROM web_form_submissions").fetchall()[0][0]
+
+
+@pytest.fixture(scope="module")
+def odd_split_root():
+    """The odd tables (NULLs, repeated rows and keys, full ties) with the lead extract cut into five files."""
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    root = tempfile.mkdtemp(prefix="strata-odd-")
+    for t in TABLES:
+        src = f"{odd}/{t}.parquet"
+        if t == "lead_landing":
+            table = pq.read_table(src)
+            os.makedirs(f"{root}/{t}.parquet")
+            step = (table.num_rows + 4) // 5
+            for i in range(5):
+                pq.write_table(table.slice(i * step, step), f"{root}/{t}.parquet/part-{i:02d}.parquet")
+        else:
+            os.symlink(src, f"{root}/{t}.parquet")
+    return root
+
+
+def test_streamed_staging_equals_batch_staging_with_ties(spark, odd_split_root):
+    from strata.plans import staging
+
+    batch = staging.lead_staging_build(spark, odd_split_root)
+    streamed = landing_stream.landing_stream_staging(spark, odd_split_root, max_files=1)
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+
+
+def test_backfill_equals_batch_staging_with_ties(spark):
+    from pyspark.sql import functions as F
+
+    from strata.plans import staging
+    from strata.sources.tables import read_table
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    landing = read_table(spark, odd, "lead_landing")
+    backfilled = staging.lead_day_backfill(spark, odd)
+    direct = staging.stage_leads(landing.where(F.col("LOAD_DATETIME") < F.lit("2024-07-02").cast("timestamp_ntz")))
+    assert sorted(map(repr, backfilled.collect())) == sorted(map(repr, direct.collect()))
