@@ -10,7 +10,7 @@ however late a submission arrives relative to its own submission time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.payload import parse_payload
@@ -216,28 +216,48 @@ def sessionize(submissions: DataFrame) -> DataFrame:
     return sessions.select("email_key", "session_start", "session_end", "submissions", "forms")
 
 
+def merge_sessions(intervals: DataFrame) -> DataFrame:
+    """Merges activity intervals per email into sessions.
+
+    ``intervals`` holds ``email_key``, ``session_start``, ``session_end``,
+    ``submissions`` and ``forms``: stored sessions and new submissions (as
+    zero-length intervals) alike. Ordered by start, an interval opens a new
+    session when it starts more than 30 minutes after the latest end seen so
+    far for that email; the rest fold into the open session.
+    """
+    w = Window.partitionBy("email_key").orderBy("session_start", "session_end")
+    latest_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.expr(f"INTERVAL {SESSION_GAP}")
+    flagged = intervals.withColumn(
+        "__new", F.when(latest_end.isNull() | (F.col("session_start") > latest_end + gap), 1).otherwise(0))
+    numbered = flagged.withColumn("__sid", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("email_key", "__sid").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("submissions").cast("bigint").alias("submissions"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("forms")))).alias("forms")).drop("__sid")
+
+
 def web_form_sessions(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Sessions of each person's submissions, kept current as the stream arrives.
 
-    Each micro-batch appends its unique submissions to a stored part table
-    and re-sessionizes only the emails it touched; the sessions of all other
-    emails carry over unchanged.
+    Each micro-batch is first sessionized on its own, then merged with the
+    stored sessions of the emails it touched (sessions are mergeable
+    intervals), so a batch never re-reads past submissions; the sessions of
+    all other emails carry over unchanged.
     """
     base = run_dir(spark, "web_form_sessions")
     store = TableStore(spark, f"{base}/tables")
-    web_schema = read_table(spark, root, "web_form_submissions").schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_batch(store, "submissions", batch, batch_id)
-        touched = batch.select(nonblank_email_key("email").alias("email_key")).where("email_key IS NOT NULL").distinct()
-        everything = read_batches(store, "submissions", web_schema)
-        mine = everything.join(touched, nonblank_email_key(everything["email"]) == touched["email_key"], "left_semi")
-        fresh = sessionize(mine)
+        fresh = sessionize(batch)
 
         def update(prev):
             if prev is None:
                 return fresh
-            return prev.join(touched, "email_key", "left_anti").unionByName(fresh)
+            touched = fresh.select("email_key").distinct()
+            affected = prev.join(touched, "email_key", "left_semi")
+            kept = prev.join(touched, "email_key", "left_anti")
+            return kept.unionByName(merge_sessions(affected.unionByName(fresh)))
 
         versioned_batch(store, "sessions", batch_id, update)
 
