@@ -202,6 +202,26 @@ def lead_conformed_build(spark: SparkSession, root: str) -> DataFrame:
     return store.write("conformed_person", conformed_persons(sanitized))
 
 
+def conformed_person_two_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the conformed person model twice: mid-2024 extracts, then full extracts against the first output.
+
+    The second run reads the stored first run once as its target: emails
+    already merged keep their created batch and time and move to version 2
+    with tag ``U``; new emails are inserts. The group of records without an
+    email has a NULL key, which never matches, so it is always an insert.
+    """
+    landing, prospects, web, users = inputs(spark, root, "lead_landing", "prospect_landing",
+                                            "web_form_submissions", "crm_users")
+    cut = F.lit("2024-07-01 00:00:00").cast("timestamp_ntz")
+    store = job_store(spark, "conformed_person_two_runs")
+    first_run = Run("run-20240701", dt.datetime(2024, 7, 1))
+    early = sanitized_leads(landing.where(F.col("LOAD_DATETIME") < cut), prospects.where(F.col("synced_at") < cut),
+                            web.where(F.col("received_at") < cut), users, run=first_run)
+    target = store.write("conformed_person", conformed_persons(early, run=first_run).drop("change_type"))
+    full = sanitized_leads(landing, prospects, web, users)
+    return conformed_persons(full, target=target, run=DEFAULT_RUN)
+
+
 def _tiered(col: str, systems=("sfdc", "mkt", "web")) -> str:
     parts = [f"max({col}) FILTER (WHERE source_system_name = '{s}')" for s in systems]
     return f"coalesce({', '.join(parts)})" if len(parts) > 1 else parts[0]
@@ -273,3 +293,28 @@ SELECT l.ID AS lead_id, l.OWNERID AS owner_id, o.full_name AS owner_name, o.mana
 FROM lead_staging l LEFT JOIN crm_users o ON o.user_id = l.OWNERID
 LEFT JOIN crm_users c ON c.user_id = l.CREATEDBYID LEFT JOIN country_lookup k ON k.country_name = l.COUNTRY
 WHERE l.ID IS NOT NULL"""
+
+
+CONFORMED_PERSON_TWO_RUNS_SQL = "WITH" + _sanitized_sql("2024-07-01 00:00:00", "_first") + "," + _sanitized_sql(None) + """,
+first_keys AS (SELECT DISTINCT lower(trim(email)) AS k FROM mapped_first)
+SELECT lower(trim(m.email)) AS email_key,
+       """ + _tiered("m.first_name").replace("source_system_name", "m.source_system_name") + """ AS first_name,
+       """ + _tiered("m.last_name").replace("source_system_name", "m.source_system_name") + """ AS last_name,
+       """ + _tiered("m.company").replace("source_system_name", "m.source_system_name") + """ AS company,
+       """ + _tiered("m.country").replace("source_system_name", "m.source_system_name") + """ AS country,
+       """ + _tiered("m.annual_revenue_text").replace("source_system_name", "m.source_system_name") + """
+         AS annual_revenue_text,
+       """ + _tiered("m.lead_status", ("sfdc",)).replace("source_system_name", "m.source_system_name") + """
+         AS lead_status,
+       """ + _tiered("m.owner_id", ("sfdc",)).replace("source_system_name", "m.source_system_name") + """ AS owner_id,
+       max(m.crm_lead_id) AS crm_lead_id, min(m.record_updated_at) AS first_seen_at,
+       max(m.record_updated_at) AS last_seen_at,
+       CASE WHEN bool_or(f.k IS NOT NULL) THEN 'run-20240701' ELSE 'run-20250101' END
+         AS conformed_created_batch_id,
+       CASE WHEN bool_or(f.k IS NOT NULL) THEN TIMESTAMP '2024-07-01 00:00:00'
+            ELSE TIMESTAMP '2025-01-01 00:00:00' END AS conformed_created_date_time,
+       'run-20250101' AS conformed_updated_batch_id, TIMESTAMP '2025-01-01 00:00:00' AS conformed_updated_date_time,
+       CAST(CASE WHEN bool_or(f.k IS NOT NULL) THEN 2 ELSE 1 END AS BIGINT) AS conformed_record_version,
+       CASE WHEN bool_or(f.k IS NOT NULL) THEN 'U' ELSE 'I' END AS change_type
+FROM mapped m LEFT JOIN first_keys f ON f.k = lower(trim(m.email))
+GROUP BY 1"""

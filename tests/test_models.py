@@ -10,6 +10,7 @@ CASES = [
     (person_models.lead_sanitized_two_runs, person_models.LEAD_SANITIZED_TWO_RUNS_SQL),
     (person_models.lead_conformed_build, person_models.LEAD_CONFORMED_BUILD_SQL),
     (person_models.lead_enriched_build, person_models.LEAD_ENRICHED_BUILD_SQL),
+    (person_models.conformed_person_two_runs, person_models.CONFORMED_PERSON_TWO_RUNS_SQL),
     (lead_loads.lead_conformed_incremental_load, lead_loads.LEAD_CONFORMED_INCREMENTAL_LOAD_SQL),
     (lead_loads.lead_curated_view, lead_loads.LEAD_CURATED_VIEW_SQL),
     (lead_loads.lead_full_refresh_chain, lead_loads.LEAD_FULL_REFRESH_CHAIN_SQL),
