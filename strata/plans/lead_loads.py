@@ -23,7 +23,7 @@ from strata.operators.windows import latest_per_key
 from strata.plans import oracle
 from strata.plans.common import DEFAULT_RUN, inputs, job_store
 from strata.session import run_dir
-from strata.plans.staging import LANDING_COLUMNS, stage_leads, version_order
+from strata.plans.staging import stage_leads, version_order
 from strata.sources.sinks import publish_view
 from strata.sources.store import TableStore
 
@@ -135,7 +135,7 @@ def lead_full_refresh_chain(spark: SparkSession, root: str) -> DataFrame:
     """First run from raw extract to consumer view: staging, conformed table, curated view."""
     (landing,) = inputs(spark, root, "lead_landing")
     store = job_store(spark, "sales_lead_full_refresh")
-    staged = store.write("lead_staging", stage_leads(landing))
+    staged = store.write("lead_staging", stage_leads(landing, settle_ties=True))
     store.write("sales_lead", incremental_load(staged, None))
     return publish_curated(spark, "sales_lead_v", store.location("sales_lead"))
 
@@ -231,8 +231,7 @@ def replay_changes(landing: DataFrame, target: DataFrame, first_day: dt.date) ->
     day_col = F.to_date("LOAD_DATETIME")
     rows = landing.where(day_col >= F.lit(first_day)).withColumn("__day", day_col)
     staged = latest_per_key(stamp_lineage(rows, "sfdc", "salesforce_lead", "ID", "SFK_RECORD_UPDATE_DT"),
-                            ["__day", "ID"], version_order("SFK_RECORD_UPDATE_DT", "LOAD_DATETIME", LANDING_COLUMNS),
-                            rank_col=None)
+                            ["__day", "ID"], version_order("SFK_RECORD_UPDATE_DT", "LOAD_DATETIME"), rank_col=None)
     start_mark = target.agg(F.max(WATERMARK).alias("__m0"))
     per_day = rows.groupBy("__day").agg(F.max("SFK_RECORD_UPDATE_DT").alias("__dmax"))
     earlier = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)

@@ -22,14 +22,17 @@ LANDING_COLUMNS = [f.name for f in schemas.LANDING_SCHEMA.fields]
 PROSPECT_COLUMNS = [f.name for f in schemas.PROSPECT_SCHEMA.fields]
 
 
-def version_order(updated: str, loaded: str, columns: list[str], nulls_first: bool = False) -> list:
-    """Newest update time, then newest load time, then a fixed choice among full ties.
-
-    Versions tied on both times are told apart by a 64-bit hash of the whole
-    row, so the same row survives on every run and on every recomputation of
-    a lost task; rows equal in every column are interchangeable anyway.
+def version_order(updated: str, loaded: str, columns: list[str] | None = None, nulls_first: bool = False) -> list:
+    """Newest update time, then newest load time, then (with ``columns``) a fixed choice among full ties.
+
+    With ``columns``, versions tied on both times are told apart by a 64-bit
+    hash of those columns, so the same row survives on every run and on every
+    recomputation of a lost task; rows equal in every column are
+    interchangeable anyway. The hash reads every listed column, so jobs that
+    only need a few columns leave it out and keep the scan narrow.
     """
-    return [*newest_first(updated, loaded, nulls_first), F.xxhash64(*columns).desc()]
+    order = newest_first(updated, loaded, nulls_first)
+    return [*order, F.xxhash64(*columns).desc()] if columns else order
 
 
 def staging_model(
@@ -42,23 +45,30 @@ def staging_model(
     loaded: str,
     nulls_first: bool = False,
     missing: str = "error",
+    settle_ties: bool = False,
 ) -> DataFrame:
-    """Select, stamp lineage, keep the latest version per key (with ``rnk`` = 1)."""
+    """Select, stamp lineage, keep the latest version per key (with ``rnk`` = 1).
+
+    ``settle_ties`` picks the same row among versions tied on both times on
+    every run (see :func:`version_order`); it is meant for jobs that write the
+    whole staging table.
+    """
     selected = select_columns(landing, columns, missing=missing)
     stamped = stamp_lineage(selected, system, table, key, updated)
-    return latest_per_key(stamped, [key], version_order(updated, loaded, columns, nulls_first))
+    order = version_order(updated, loaded, columns if settle_ties else None, nulls_first)
+    return latest_per_key(stamped, [key], order)
 
 
-def stage_leads(landing: DataFrame) -> DataFrame:
+def stage_leads(landing: DataFrame, settle_ties: bool = False) -> DataFrame:
     """CRM lead staging: 50 landing columns, lineage, one row per ID (NULL IDs share one)."""
     return staging_model(landing, LANDING_COLUMNS, "sfdc", "salesforce_lead", "ID",
-                         "SFK_RECORD_UPDATE_DT", "LOAD_DATETIME")
+                         "SFK_RECORD_UPDATE_DT", "LOAD_DATETIME", settle_ties=settle_ties)
 
 
-def stage_prospects(prospects: DataFrame) -> DataFrame:
+def stage_prospects(prospects: DataFrame, settle_ties: bool = True) -> DataFrame:
     """Marketing prospect staging: 18 columns, lineage, one row per prospect_id."""
     return staging_model(prospects, PROSPECT_COLUMNS, "mkt", "prospect", "prospect_id",
-                         "updated_at", "synced_at")
+                         "updated_at", "synced_at", settle_ties=settle_ties)
 
 
 def current_leads(landing: DataFrame, include_deleted: bool = True) -> DataFrame:
@@ -76,7 +86,7 @@ def merge_staging(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     through untouched (anti-join), and for touched IDs the stored row competes
     with the new versions, so an older late version never replaces a newer one.
     """
-    fresh = stage_leads(new_rows).drop("rnk")
+    fresh = stage_leads(new_rows, settle_ties=True).drop("rnk")
     touched = fresh.select("ID").distinct()
     keep = stored.join(touched, stored["ID"].eqNullSafe(touched["ID"]), "left_anti")
     compete = stored.join(touched, stored["ID"].eqNullSafe(touched["ID"]), "left_semi").drop("rnk")
@@ -88,7 +98,7 @@ def merge_staging(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
 def lead_staging_build(spark: SparkSession, root: str) -> DataFrame:
     """Reads the lead extract, keeps the latest version per ID and writes the staging table."""
     (landing,) = inputs(spark, root, "lead_landing")
-    return job_store(spark, "lead_staging").write("lead_staging", stage_leads(landing))
+    return job_store(spark, "lead_staging").write("lead_staging", stage_leads(landing, settle_ties=True))
 
 
 def prospect_staging_build(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +125,7 @@ def lead_day_backfill(spark: SparkSession, root: str, day: str = "2024-07-01") -
     start = F.lit(day).cast("timestamp_ntz")
     end = F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")
     store = job_store(spark, "lead_day_backfill")
-    stored = store.write("lead_staging", stage_leads(landing.where(F.col("LOAD_DATETIME") < start)))
+    stored = store.write("lead_staging", stage_leads(landing.where(F.col("LOAD_DATETIME") < start), settle_ties=True))
     day_rows = landing.where((F.col("LOAD_DATETIME") >= start) & (F.col("LOAD_DATETIME") < end))
     return store.write("lead_staging", merge_staging(stored, day_rows))
 

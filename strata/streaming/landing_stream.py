@@ -23,7 +23,7 @@ from strata.streaming.sources import run_to_end, stream_table, versioned_batch
 def merge_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Merges one micro-batch of extract rows into the stored staging table."""
     versioned_batch(store, "lead_staging", batch_id,
-                    lambda prev: stage_leads(batch) if prev is None else merge_staging(prev, batch))
+                    lambda prev: stage_leads(batch, settle_ties=True) if prev is None else merge_staging(prev, batch))
 
 
 def _empty_staging(spark: SparkSession, root: str) -> DataFrame:

@@ -92,5 +92,6 @@ def test_backfill_equals_batch_staging_with_ties(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     landing = read_table(spark, odd, "lead_landing")
     backfilled = staging.lead_day_backfill(spark, odd)
-    direct = staging.stage_leads(landing.where(F.col("LOAD_DATETIME") < F.lit("2024-07-02").cast("timestamp_ntz")))
+    direct = staging.stage_leads(landing.where(F.col("LOAD_DATETIME") < F.lit("2024-07-02").cast("timestamp_ntz")),
+                                 settle_ties=True)
     assert sorted(map(repr, backfilled.collect())) == sorted(map(repr, direct.collect()))
