@@ -7,9 +7,16 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import shared_dir
+
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materializes an iteration's result in the shared checkpoint folder and cuts its lineage."""
+    """Materializes an iteration's result in the shared checkpoint folder and cuts its lineage.
+
+    Reliable checkpoints survive the loss of the executors that computed
+    them, so a long iteration never recomputes from its first round.
+    """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
