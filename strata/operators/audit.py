@@ -50,7 +50,7 @@ def audit_columns(df: DataFrame, target: DataFrame | None, key: str, zone: str,
     batch = F.lit(run.batch_id)
     now = run.ts()
     out = joined.select(
-        *[F.col(c) for c in df.columns],
+        *df.columns,
         F.coalesce("__prev_created_batch_id", batch).alias(f"{zone}_created_batch_id"),
         F.coalesce("__prev_created_date_time", now).alias(f"{zone}_created_date_time"),
         batch.alias(f"{zone}_updated_batch_id"),
@@ -118,7 +118,9 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], chec
             *[batch[c] for c in batch.columns], *[old[c] for c in missing])
     else:
         filled = batch
-    types = dict((f.name, f.dataType) for f in wide.schema.fields)
-    aligned = filled.select(*[F.col(c).cast(types[c]).alias(c) for c in wide.columns])
+    want = {f.name: f.dataType.simpleString() for f in wide.schema.fields}
+    have = {f.name: f.dataType.simpleString() for f in filled.schema.fields}
+    aligned = filled.selectExpr(*[f"`{c}`" if have.get(c) == want[c] else f"CAST(`{c}` AS {want[c]}) AS `{c}`"
+                                  for c in wide.columns])
     kept = wide.join(batch.select(*keys), cond, "left_anti")
     return kept.unionByName(aligned)

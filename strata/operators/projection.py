@@ -32,15 +32,18 @@ def select_columns(df: DataFrame, names: Sequence[str], missing: str = "error")
     it becomes a NULL string column, for extracts narrower than the list.
     """
     present = {c.lower(): c for c in df.columns}
-    cols = []
+    exprs = []
     for name in names:
         if name.lower() in present:
-            cols.append(F.col(present[name.lower()]).alias(name))
+            src = present[name.lower()]
+            exprs.append(src if src == name else f"`{src}` AS `{name}`")
         elif missing == "null":
-            cols.append(F.lit(None).cast("string").alias(name))
+            exprs.append(f"CAST(NULL AS STRING) AS `{name}`")
         else:
             raise ValueError(f"column {name!r} is not in the input")
-    return df.select(*cols)
+    if all(" AS " not in e for e in exprs):
+        return df.select(*exprs)
+    return df.selectExpr(*[e if " AS " in e else f"`{e}`" for e in exprs])
 
 
 def stamp_lineage(
@@ -114,19 +117,22 @@ def apply_contract(df: DataFrame, columns: Sequence[tuple[str, str | None]], ord
     if ordinals:
         order = sorted(order, key=lambda c: ordinals.get(c[0], float("inf")))
     source_types = dict(df.dtypes)
-    cols = []
+    exprs = []
     for name, dtype in order:
-        c = F.col(name)
+        ref = f"`{name}`"
         if dtype is None:
-            cols.append(c.alias(name))
+            exprs.append(ref)
             continue
         t = dtype.strip().lower()
         src = source_types.get(name, "")
+        if src == t:
+            exprs.append(ref)
+            continue
         if t in ("bigint", "long", "int", "integer", "smallint", "tinyint") and src not in (
-            "bigint", "int", "smallint", "tinyint"):
-            c = c.cast("decimal(38,0)")
-        cols.append(c.cast(t).alias(name))
-    return df.select(*cols)
+                "bigint", "int", "smallint", "tinyint"):
+            ref = f"CAST({ref} AS DECIMAL(38,0))"
+        exprs.append(f"CAST({ref} AS {t}) AS `{name}`")
+    return df.selectExpr(*exprs)
 
 
 def curate(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
