@@ -232,11 +232,11 @@ def replay_changes(landing: DataFrame, target: DataFrame, first_day: dt.date) ->
     rows = landing.where(day_col >= F.lit(first_day)).withColumn("__day", day_col)
     staged = latest_per_key(stamp_lineage(rows, "sfdc", "salesforce_lead", "ID", "SFK_RECORD_UPDATE_DT"),
                             ["__day", "ID"], version_order("SFK_RECORD_UPDATE_DT", "LOAD_DATETIME"), rank_col=None)
-    start_mark = target.agg(F.max(WATERMARK).alias("__m0"))
+    start_mark = target.agg(F.max(WATERMARK)).first()[0]
     per_day = rows.groupBy("__day").agg(F.max("SFK_RECORD_UPDATE_DT").alias("__dmax"))
     earlier = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_day.join(start_mark, how="left").select(
-        "__day", F.greatest(F.col("__m0"), F.max("__dmax").over(earlier)).alias("__mark"))
+    marks = per_day.select(
+        "__day", F.greatest(F.lit(start_mark).cast("timestamp_ntz"), F.max("__dmax").over(earlier)).alias("__mark"))
     passed = staged.join(marks, "__day").where(
         F.col("__mark").isNull() | (F.col("SFK_RECORD_UPDATE_DT") > F.col("__mark")))
     mapped = apply_contract(lead_contract_rows(passed, extra={"__day": F.col("__day")}),

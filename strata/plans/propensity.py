@@ -49,7 +49,7 @@ def first_versions(landing: DataFrame) -> DataFrame:
         employees.isNull().cast("double").alias("employees_missing"))
 
 
-def _pipeline() -> Pipeline:
+def _model_stages() -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                         handleInvalid="keep")
@@ -74,7 +74,7 @@ def fit_and_score(landing: DataFrame) -> tuple[PipelineModel, float, DataFrame]:
         "lead_id", F.col("ISCONVERTED").cast("double").alias("label")).join(features, "lead_id")
     train = closed.where(~held_out(F.col("lead_id")))
     test = closed.where(held_out(F.col("lead_id")))
-    model = _pipeline().fit(train)
+    model = _model_stages().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
     open_leads = staged.where(~F.coalesce(F.col("STATUS").isin(*CLOSED_STATUSES), F.lit(False))).select("lead_id")
     scored = model.transform(open_leads.join(features, "lead_id"))
