@@ -81,7 +81,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     used in both directions. Each round every node takes the smallest label
     among itself and its neighbours: a grouped ``min``, aggregated partially
     before the shuffle, so a hub with very many neighbours costs no more than
-    many small ones. Rounds stop when no label changes.
+    many small ones. After each round every node also takes the label of
+    the node its label names (labels are node ids of the same component), a
+    shortcut that roughly halves the number of rounds on long paths. Rounds
+    stop when no label changes.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.distinct())
@@ -90,8 +93,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         offered = both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("offer")), "src") \
             .select(F.col("dst").alias("node"), "offer")
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(best, "node", "left").select(
+        moved = labels.join(best, "node", "left").select(
             "node", F.least(F.col("label"), F.col("offer")).alias("new"), F.col("label").alias("old"))
+        hop = moved.select(F.col("node").alias("__hop"), F.col("new").alias("__hop_label"))
+        nxt = moved.join(hop, moved["new"] == hop["__hop"], "left").select(
+            "node", F.least(F.col("new"), F.col("__hop_label")).alias("new"), "old")
         nxt = cut_lineage(nxt)
         changed = nxt.where(~F.col("new").eqNullSafe(F.col("old"))).limit(1).count()
         labels = nxt.select("node", F.col("new").alias("label"))
