@@ -163,27 +163,17 @@ def derive_inputs(
 ) -> dict[str, DataFrame]:
     """Adds user-defined relations over the named inputs.
 
-    Each derived relation is a callable receiving the inputs bound so far, or a
-    Spark SQL query whose table names are the input aliases. They are added in
-    order, so later ones may use earlier ones.
+    Each derived relation is a callable receiving the inputs bound so far, or
+    a Spark SQL query that names inputs as ``{alias}`` (bound as DataFrame
+    parameters, so no views are registered). They are added in order, so
+    later ones may use earlier ones.
     """
     bound = dict(inputs)
     for name, how in derived.items():
         if callable(how):
             df = how(bound)
         else:
-            df = _sql_over(how, bound)
+            spark = next(iter(bound.values())).sparkSession
+            df = spark.sql(how, **bound)
         bound[name] = df.alias(name)
     return bound
-
-
-def _sql_over(query: str, inputs: Mapping[str, DataFrame]) -> DataFrame:
-    first = next(iter(inputs.values()))
-    spark = first.sparkSession
-    return spark.sql(query, **{k: v for k, v in inputs.items()}) if "{" in query else _with_views(spark, query, inputs)
-
-
-def _with_views(spark, query: str, inputs: Mapping[str, DataFrame]) -> DataFrame:
-    for alias, df in inputs.items():
-        df.createOrReplaceTempView(alias)
-    return spark.sql(query)

@@ -135,3 +135,14 @@ def test_published_view_reads_current_files(spark, tmp_path):
     assert view.columns == ["number"]
     spark.createDataFrame([(2, "b")], "n int, s string").write.mode("append").parquet(where)
     assert sorted(r[0] for r in spark.table("strata_test_view").collect()) == [1, 2]
+
+
+def test_derived_inputs_from_sql_and_callables(spark):
+    from strata.operators.projection import derive_inputs
+
+    base = {"orders": spark.createDataFrame([(1, 10.0), (1, 5.0), (2, 7.0)], "cust int, price double")}
+    got = derive_inputs(base, {
+        "totals": "SELECT cust, sum(price) AS total FROM {orders} GROUP BY cust",
+        "big": lambda b: b["totals"].where("total > 8"),
+    })
+    assert sorted(tuple(r) for r in got["big"].collect()) == [(1, 15.0)]
