@@ -93,9 +93,22 @@ def model_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def target_scan(store, name: str) -> DataFrame | None:
-    """The model's previous output, or None on the first run."""
-    return store.read(name)
+def target_scan(source, name: str) -> DataFrame | None:
+    """The model's previous output, or None on the first run.
+
+    ``source`` is a table store (``name`` is a table in it) or a Spark
+    session (``name`` is a catalog table or a Parquet folder). Only a missing
+    table gives None, so the caller can tell a first run from an empty target.
+    """
+    if not isinstance(source, SparkSession):
+        return source.read(name)
+    if source.catalog.tableExists(name):
+        return source.table(name)
+    jvm = source.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(name)
+    if path.getFileSystem(source.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return source.read.parquet(name)
+    return None
 
 
 def named_inputs(

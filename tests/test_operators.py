@@ -146,3 +146,13 @@ def test_derived_inputs_from_sql_and_callables(spark):
         "big": lambda b: b["totals"].where("total > 8"),
     })
     assert sorted(tuple(r) for r in got["big"].collect()) == [(1, 15.0)]
+
+
+def test_target_scan_first_run_and_existing(spark, tmp_path):
+    from strata.sources.tables import target_scan
+
+    assert target_scan(spark, str(tmp_path / "absent")) is None
+    where = str(tmp_path / "target")
+    spark.createDataFrame([("k1",)], "key string").limit(0).write.parquet(where)
+    found = target_scan(spark, where)
+    assert found is not None and found.count() == 0
