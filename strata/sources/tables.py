@@ -102,8 +102,8 @@ def target_scan(source, name: str) -> DataFrame | None:
     """
     if not isinstance(source, SparkSession):
         return source.read(name)
-    if source.catalog.tableExists(name):
-        return source.table(name)
+    if "/" not in name:
+        return source.table(name) if source.catalog.tableExists(name) else None
     jvm = source.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(name)
     if path.getFileSystem(source.sparkContext._jsc.hadoopConfiguration()).exists(path):
