@@ -284,11 +284,14 @@ def lead_matches(submissions: DataFrame, leads: DataFrame) -> DataFrame:
 def web_lead_match_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Matches each arriving submission to a CRM lead and writes matches continuously.
 
-    A stream-static join against the staged leads; the Parquet file sink
-    commits each micro-batch exactly once through its own log.
+    A stream-static join against the staged leads. The lead keys (ID and
+    email) are written once before the stream starts, so micro-batches read
+    that narrow table instead of recomputing staging each time; the Parquet
+    file sink commits each micro-batch exactly once through its own log.
     """
     base = run_dir(spark, "web_lead_match")
-    leads = current_leads(read_table(spark, root, "lead_landing"))
+    store = TableStore(spark, f"{base}/tables")
+    leads = store.write("lead_keys", current_leads(read_table(spark, root, "lead_landing")).select("ID", "EMAIL"))
     matches = lead_matches(_submissions(spark, root, max_files), leads)
     writer = matches.writeStream.format("parquet").option("path", f"{base}/matches").outputMode("append")
     run_to_end(writer, f"{base}/checkpoints/matches")
