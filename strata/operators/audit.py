@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.times import ntz
 from strata.operators.joins import prior_version
 
 
@@ -25,7 +26,7 @@ class Run:
     run_ts: dt.datetime = field(default_factory=_utc_now)
 
     def ts(self) -> Column:
-        return F.lit(self.run_ts).cast("timestamp_ntz")
+        return ntz(self.run_ts)
 
 
 AUDIT_SUFFIXES = ("created_batch_id", "created_date_time", "updated_batch_id",

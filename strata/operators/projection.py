@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import normalize_name
+from strata.functions.times import ntz
 from strata.sources.tables import filter_input
 
 __all__ = [
@@ -154,7 +156,9 @@ def after_high_water_mark(df: DataFrame, target: DataFrame | None, column: str,
         mark = target.agg(F.max(column)).first()[0]
     if mark is None:
         return df
-    return df.where(F.col(column) > F.lit(mark))
+    literal = ntz(mark) if isinstance(mark, dt.datetime) and dict(df.dtypes).get(column) == "timestamp_ntz" \
+        else F.lit(mark)
+    return df.where(F.col(column) > literal)
 
 
 def derive_inputs(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strata import schemas
 from strata.functions.keys import surrogate_key
 from strata.functions.numbers import round_plain_decimal
+from strata.functions.times import ntz
 from strata.operators.audit import Run, audit_columns, audit_names, upsert
 from strata.operators.projection import after_high_water_mark, apply_contract, curate, stamp_lineage
 from strata.operators.windows import latest_per_key
@@ -96,7 +97,7 @@ def staged_after_mark(landing: DataFrame, target: DataFrame | None) -> tuple[Dat
     """
     mark = None if target is None else target.agg(F.max(WATERMARK)).first()[0]
     if mark is not None:
-        landing = landing.where(F.col("SFK_RECORD_UPDATE_DT") > F.lit(mark))
+        landing = landing.where(F.col("SFK_RECORD_UPDATE_DT") > ntz(mark))
     return stage_leads(landing), mark
 
 
@@ -236,7 +237,7 @@ def replay_changes(landing: DataFrame, target: DataFrame, first_day: dt.date) ->
     per_day = rows.groupBy("__day").agg(F.max("SFK_RECORD_UPDATE_DT").alias("__dmax"))
     earlier = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_day.select(
-        "__day", F.greatest(F.lit(start_mark).cast("timestamp_ntz"), F.max("__dmax").over(earlier)).alias("__mark"))
+        "__day", F.greatest(ntz(start_mark), F.max("__dmax").over(earlier)).alias("__mark"))
     passed = staged.join(marks, "__day").where(
         F.col("__mark").isNull() | (F.col("SFK_RECORD_UPDATE_DT") > F.col("__mark")))
     mapped = apply_contract(lead_contract_rows(passed, extra={"__day": F.col("__day")}),

@@ -106,9 +106,15 @@ def _stored(store: TableStore, name: str, empty: DataFrame) -> DataFrame:
     return empty if df is None else df
 
 
+def hour_start(c: str):
+    """The hour a timestamp without time zone falls in, with no time-zone conversion."""
+    t = F.col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def hourly_partial(batch: DataFrame) -> DataFrame:
     late = F.col("received_at") > F.col("submitted_at") + F.expr("INTERVAL 2 HOURS")
-    return batch.groupBy(F.date_trunc("hour", "submitted_at").alias("window_start"), "form_name").agg(
+    return batch.groupBy(hour_start("submitted_at").alias("window_start"), "form_name").agg(
         F.count(F.lit(1)).alias("submissions"), F.count(F.when(late, 1)).alias("late_submissions"))
 
 
@@ -157,7 +163,7 @@ SKETCH_LG_K = 12
 
 
 def visitors_partial(batch: DataFrame) -> DataFrame:
-    keyed = batch.select(F.date_trunc("hour", "submitted_at").alias("window_start"),
+    keyed = batch.select(hour_start("submitted_at").alias("window_start"),
                          nonblank_email_key("email").alias("email_key")).where("email_key IS NOT NULL")
     return keyed.groupBy("window_start").agg(F.hll_sketch_agg("email_key", SKETCH_LG_K).alias("sketch"))
 

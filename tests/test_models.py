@@ -30,3 +30,13 @@ def test_one_pass_replay_equals_daily_loop(spark, sf001):
     one_pass = lead_loads.incremental_replay_by_load_day(spark, sf001, first_day="2024-12-10")
     loop = lead_loads.replay_loop(spark, sf001, first_day="2024-12-10")
     assert sorted(map(tuple, one_pass.collect())) == sorted(map(tuple, loop.collect()))
+
+
+def test_loads_do_not_depend_on_the_session_time_zone(spark, duck, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        out = lead_loads.lead_conformed_incremental_load(spark, sf001)
+        assert_same_rows(out, lead_loads.LEAD_CONFORMED_INCREMENTAL_LOAD_SQL, duck)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
