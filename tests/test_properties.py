@@ -49,3 +49,28 @@ def test_upsert_is_idempotent(spark, target, batch):
     once = upsert(t, b, ["k"])
     assert rows(upsert(once, b, ["k"])) == rows(once)
     assert {r["k"]: r["v"] for r in once.collect()} == {**target, **batch}
+
+
+batches = st.lists(st.lists(st.tuples(st.sampled_from("abcd"), st.integers(0, 9)), min_size=1, max_size=5,
+                            unique_by=lambda r: r[0]), min_size=1, max_size=4)
+
+
+@SETTINGS
+@given(batches)
+def test_incremental_batches_equal_one_batch_of_latest_rows(spark, data):
+    from strata.operators.audit import Run
+    from strata.plans.models import incremental_model
+
+    contract = [("key", "string"), ("value", "bigint"), ("ts", "timestamp_ntz")]
+    stamped = [[(k, v, T0 + dt.timedelta(days=i)) for k, v in batch] for i, batch in enumerate(data)]
+    target = None
+    for i, batch in enumerate(stamped):
+        df = spark.createDataFrame(batch, "key string, value bigint, ts timestamp_ntz")
+        target = incremental_model(df, target, contract, "key", "ts", Run(f"b{i}", T0)).cache()
+    everything = spark.createDataFrame([r for b in stamped for r in b], "key string, value bigint, ts timestamp_ntz")
+    latest_rows = latest_per_key(everything, ["key"], [F.col("ts").desc()], rank_col=None)
+    once = incremental_model(latest_rows, None, contract, "key", "ts", Run("once", T0))
+    assert rows(target.select("key", "value", "ts")) == rows(once.select("key", "value", "ts"))
+    versions = {r["key"]: r["conformed_record_version"] for r in target.collect()}
+    for key in versions:
+        assert versions[key] == sum(1 for b in stamped for r in b if r[0] == key)
