@@ -4,7 +4,9 @@ Features come only from each lead's earliest version, so nothing learned
 leaks from how the lead later progressed. A logistic regression over one-hot
 categorical attributes and log company size is fitted with Spark ML; one
 eighth of the training leads (by a hash of the id) is held out to measure the
-area under the ROC curve. The fitted model is stored next to the scores.
+area under the ROC curve; the regularization strength is chosen on a
+validation split of the remaining training leads. The fitted model is stored
+next to the scores.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +58,25 @@ def _model_stages() -> Pipeline:
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["log_employees", "employees_missing"],
                           outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0,
-                            maxIter=50)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0, maxIter=50)
     return Pipeline(stages=[*idx, enc, vec, lr])
 
 
+# Regularization strengths tried on a validation split of the training leads.
+REG_PARAMS = [0.01, 0.1, 1.0]
+
+
+def _fit(train: DataFrame) -> PipelineModel:
+    """Fits the pipeline, choosing the regularization on a split of the training leads only."""
+    stages = _model_stages()
+    lr = stages.getStages()[-1]
+    grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).build()
+    search = TrainValidationSplit(estimator=stages, estimatorParamMaps=grid, trainRatio=0.75, seed=7,
+                                  evaluator=BinaryClassificationEvaluator(labelCol="label",
+                                                                          metricName="areaUnderROC"))
+    return search.fit(train).bestModel
+
+
 def held_out(lead_id) -> F.Column:
     """The hashed eighth of leads kept out of training: MD5 hex of the id ends in 0 or 1."""
     return F.substring(F.md5(lead_id), 32, 1).isin("0", "1")
@@ -74,7 +91,7 @@ def fit_and_score(landing: DataFrame) -> tuple[PipelineModel, float, DataFrame]:
         "lead_id", F.col("ISCONVERTED").cast("double").alias("label")).join(features, "lead_id")
     train = closed.where(~held_out(F.col("lead_id")))
     test = closed.where(held_out(F.col("lead_id")))
-    model = _model_stages().fit(train)
+    model = _fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
     open_leads = staged.where(~F.coalesce(F.col("STATUS").isin(*CLOSED_STATUSES), F.lit(False))).select("lead_id")
     scored = model.transform(open_leads.join(features, "lead_id"))
