@@ -156,3 +156,55 @@ def test_target_scan_first_run_and_existing(spark, tmp_path):
     spark.createDataFrame([("k1",)], "key string").limit(0).write.parquet(where)
     found = target_scan(spark, where)
     assert found is not None and found.count() == 0
+
+
+def test_mapping_filling_overlay_grouping_tags_and_union(spark):
+    from strata.operators.audit import tag_changes
+    from strata.operators.joins import overlay
+    from strata.operators.projection import fill_unmapped, map_columns
+    from strata.operators.setops import union_sources
+    from strata.operators.survivorship import merge_group_by
+
+    df = spark.createDataFrame([(1, "x", None), (2, "y", "b"), (None, "z", "c")], "pk int, a string, b string")
+    mapped = map_columns(df, [("key", "pk"), ("upper_a", "upper(a)"), ("missing", None)], {"missing": "bigint"})
+    assert mapped.dtypes == [("key", "int"), ("upper_a", "string"), ("missing", "bigint")]
+    filled = fill_unmapped(df.select("pk"), {"pk": "int", "extra": "date"})
+    assert filled.dtypes == [("pk", "int"), ("extra", "date")]
+
+    fixes = spark.createDataFrame([(1, "fixed", None), (1, None, "q"), (9, "nope", "n")], "pk int, a string, b string")
+    got = sorted(map(repr, overlay(df, fixes, "pk", ["a", "b"]).collect()))
+    assert len(got) == 4 and "Row(pk=1, a='fixed', b=None)" in got and "Row(pk=1, a='x', b='q')" in got
+
+    dup = df.unionByName(df)
+    assert merge_group_by(dup, ["pk"]).count() == 3
+
+    target = spark.createDataFrame([(1,), (None,)], "pk int")
+    tags = {r["pk"]: r["change_type"] for r in tag_changes(df, target, ["pk"]).collect()}
+    assert tags == {1: "U", 2: "I", None: "I"}
+    assert {r["change_type"] for r in tag_changes(df, None, ["pk"]).collect()} == {"I"}
+
+    assert union_sources([df, df.select("b", "a", "pk")]).count() == 6
+    with pytest.raises(ValueError):
+        union_sources([])
+
+
+def test_conformed_model_merges_inside_each_branch(spark):
+    from strata.plans.models import conformed_model
+    from strata.plans.spec import Branch, ColumnSpec, ModelSpec
+
+    rows = spark.createDataFrame(E2_ROWS, "pk int, sys string, email string")
+    spec = ModelSpec("people", "conformed", "pk", [
+        ColumnSpec("pk", 1, "int", {"all": "pk"}, "group by"),
+        ColumnSpec("email", 2, "string", {"all": "email"}, E2_TIERS),
+        ColumnSpec("first_email", 3, "string", {"all": "email"}, "min")], [Branch("all", driving="rows")])
+    out = conformed_model(spec, {"rows": rows}, None, Run("b1", dt.datetime(2024, 1, 1)))
+    got = {r["pk"]: (r["email"], r["first_email"]) for r in out.collect()}
+    assert got == {1: ("b", "a"), 2: ("c", "c"), 3: (None, "e")}
+    assert out.columns[-6:] == ["conformed_created_batch_id", "conformed_created_date_time",
+                                "conformed_updated_batch_id", "conformed_updated_date_time",
+                                "conformed_record_version", "change_type"]
+    with pytest.raises(ValueError):
+        bad = ModelSpec("people", "conformed", "pk", [ColumnSpec("pk", 1, "int", {"all": "pk"}, "group by"),
+                                                      ColumnSpec("email", 2, "string", {"all": "email"}, "median?")],
+                        [Branch("all", driving="rows")])
+        conformed_model(bad, {"rows": rows}, None, Run("b1", dt.datetime(2024, 1, 1)))
