@@ -52,14 +52,13 @@ def first_versions(landing: DataFrame) -> DataFrame:
         employees.isNull().cast("double").alias("employees_missing"))
 
 
-def _model_stages() -> Pipeline:
+def _feature_stages() -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["log_employees", "employees_missing"],
                           outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0, maxIter=50)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[*idx, enc, vec])
 
 
 # Regularization strengths tried on a validation split of the training leads.
@@ -67,14 +66,21 @@ REG_PARAMS = [0.01, 0.1, 1.0]
 
 
 def _fit(train: DataFrame) -> PipelineModel:
-    """Fits the pipeline, choosing the regularization on a split of the training leads only."""
-    stages = _model_stages()
-    lr = stages.getStages()[-1]
+    """Fits the feature encoding once, then the regression with its strength chosen on a training split.
+
+    Only the training leads are used: the regularization is picked on a
+    validation split of them, so the held-out leads stay unseen.
+    """
+    features = _feature_stages().fit(train)
+    vectors = features.transform(train).select("features", "label").cache()
+    lr = LogisticRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0, maxIter=50)
     grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).build()
-    search = TrainValidationSplit(estimator=stages, estimatorParamMaps=grid, trainRatio=0.75, seed=7,
+    search = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.75, seed=7, parallelism=3,
                                   evaluator=BinaryClassificationEvaluator(labelCol="label",
                                                                           metricName="areaUnderROC"))
-    return search.fit(train).bestModel
+    best = search.fit(vectors).bestModel
+    vectors.unpersist()
+    return PipelineModel(stages=[*features.stages, best])
 
 
 def held_out(lead_id) -> F.Column:
@@ -89,6 +95,7 @@ def fit_and_score(landing: DataFrame) -> tuple[PipelineModel, float, DataFrame]:
     features = first_versions(landing)
     closed = staged.where(F.col("STATUS").isin(*CLOSED_STATUSES)).select(
         "lead_id", F.col("ISCONVERTED").cast("double").alias("label")).join(features, "lead_id")
+    closed = closed.cache()
     train = closed.where(~held_out(F.col("lead_id")))
     test = closed.where(held_out(F.col("lead_id")))
     model = _fit(train)
@@ -96,6 +103,7 @@ def fit_and_score(landing: DataFrame) -> tuple[PipelineModel, float, DataFrame]:
     open_leads = staged.where(~F.coalesce(F.col("STATUS").isin(*CLOSED_STATUSES), F.lit(False))).select("lead_id")
     scored = model.transform(open_leads.join(features, "lead_id"))
     scores = scored.select("lead_id", vector_to_array("probability")[1].alias("propensity"))
+    closed.unpersist()
     return model, auc, scores
 
 
