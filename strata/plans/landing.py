@@ -2,31 +2,29 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata import schemas
-from strata.plans.common import inputs
+from strata.plans.common import inputs, job_store
 from strata.plans.staging import LANDING_COLUMNS
 from strata.session import run_dir
-from strata.sources.sinks import create_or_replace
+from strata.sources.sinks import append_rows, create_or_replace
 from strata.sources.tables import env_scan
 
 PARTITIONS = ["PARTITION_YEAR", "PARTITION_MONTH", "PARTITION_DAY"]
 
 
-def append_rows(df: DataFrame, location: str) -> None:
-    """Appends rows to the table at ``location`` (new files, existing ones untouched)."""
-    df.write.mode("append").parquet(location)
-
-
 def landing_table_reset(spark: SparkSession, root: str) -> DataFrame:
     """Recreates the landing table empty under its declared schema, then appends one extract."""
     (landing,) = inputs(spark, root, "lead_landing")
-    location = f"{run_dir(spark, 'landing_reset')}/lead_landing"
-    create_or_replace(spark, location, schemas.LANDING_SCHEMA)
-    append_rows(landing, location)
-    return spark.read.schema(schemas.LANDING_SCHEMA).parquet(location)
+    store = job_store(spark, "landing_reset")
+    create_or_replace(store, "lead_landing", schemas.LANDING_SCHEMA)
+    return append_rows(store, "lead_landing", landing)
 
 
 def lead_landing_env_read(spark: SparkSession, root: str, template: str = "{Environment}_landing.crm.lead",
@@ -51,26 +49,48 @@ def split_for_ingest(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def ingest(extract: DataFrame, location: str, quarantine: str) -> None:
-    """Loads an extract into the landing table partitioned by load date.
+def _committed_loads(spark: SparkSession, table: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(root)
+                  if st.isDirectory() and st.getPath().getName().startswith("load=")
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+
 
-    Only the partitions present in the extract are overwritten, so loading
-    the same extract again replaces them instead of adding rows twice.
-    Rejected rows are written with their reason to the quarantine table.
+def ingest(extract: DataFrame, table: str, quarantine: str) -> str:
+    """Loads an extract into the landing table partitioned by load date; returns the load id.
+
+    Each load is written to its own ``load=<id>`` folder (ids sort by load
+    time), partitioned by PARTITION_YEAR, PARTITION_MONTH and PARTITION_DAY;
+    nothing already stored is touched. :func:`read_landing` shows, for every
+    date partition, only the rows of the newest load that wrote it, so loading
+    the same extract again replaces the partitions it touches instead of
+    adding rows twice. Rejected rows go with their reason to the quarantine
+    table under the same load id.
     """
+    load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     accepted, rejected = split_for_ingest(extract)
     # Range-partitioning on the partition columns plus load time gives each
     # task a few whole days (few files per directory) while still splitting a
     # heavy day across tasks.
     accepted = accepted.repartitionByRange(*PARTITIONS, "LOAD_DATETIME")
-    (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(location))
-    rejected.write.mode("append").parquet(quarantine)
-
-
-def read_landing(spark: SparkSession, location: str) -> DataFrame:
-    """The partitioned landing table under its declared types, in landing column order."""
-    return spark.read.schema(schemas.LANDING_SCHEMA).parquet(location).select(*LANDING_COLUMNS)
+    accepted.write.partitionBy(*PARTITIONS).parquet(f"{table}/load={load_id}")
+    rejected.write.parquet(f"{quarantine}/load={load_id}")
+    return load_id
+
+
+def read_landing(spark: SparkSession, table: str) -> DataFrame:
+    """The partitioned landing table: per date partition the newest committed load, in landing column order."""
+    loads = _committed_loads(spark, table)
+    if not loads:
+        return spark.createDataFrame([], schemas.LANDING_SCHEMA)
+    schema = StructType([*schemas.LANDING_SCHEMA.fields, StructField("load", StringType())])
+    rows = spark.read.schema(schema).option("basePath", table).parquet(*loads)
+    newest = rows.select("load", *PARTITIONS).distinct().groupBy(*PARTITIONS).agg(F.max("load").alias("load"))
+    return rows.join(newest, [*PARTITIONS, "load"], "left_semi").select(*LANDING_COLUMNS)
 
 
 def lead_landing_ingest(spark: SparkSession, root: str) -> DataFrame:

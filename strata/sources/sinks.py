@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.operators.audit import append_new_columns, upsert
 from strata.sources.store import TableStore
 
-__all__ = ["append_new_columns", "create_or_replace", "publish_view", "upsert", "write_table"]
+__all__ = ["append_new_columns", "append_rows", "create_or_replace", "publish_view", "upsert", "write_table"]
 
 
 def write_table(df: DataFrame, store: TableStore, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -17,10 +17,19 @@ def write_table(df: DataFrame, store: TableStore, name: str, partition_by: list[
     return store.write(name, df, partition_by=partition_by)
 
 
-def create_or_replace(spark: SparkSession, location: str, schema) -> DataFrame:
-    """Replaces the table at ``location`` with an empty table of ``schema``."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
-    return spark.read.schema(schema).parquet(location)
+def create_or_replace(store: TableStore, name: str, schema) -> DataFrame:
+    """Replaces table ``name`` with an empty table of ``schema``.
+
+    The empty table is a new version; earlier versions stay on disk and
+    readers of the table see only the new one.
+    """
+    return store.write(name, store.spark.createDataFrame([], schema))
+
+
+def append_rows(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    """Appends rows to table ``name``: the next version holds the current rows and the new ones."""
+    current = store.read(name)
+    return store.write(name, df if current is None else current.unionByName(df))
 
 
 def publish_view(spark: SparkSession, name: str, location: str, columns: Sequence[tuple[str, str]] | None = None) -> DataFrame:

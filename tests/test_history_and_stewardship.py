@@ -61,3 +61,26 @@ def test_periods_across_days_with_returning_state(spark):
         (3, "A", t + dt.timedelta(days=1), t + dt.timedelta(days=2), False),
         (4, None, t + dt.timedelta(days=2), None, True),
     ]
+
+
+def test_loading_an_extract_again_replaces_its_partitions(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from strata.sources.tables import read_table
+
+    extract = read_table(spark, sf001, "lead_landing")
+    table, quarantine = str(tmp_path / "landing"), str(tmp_path / "quarantine")
+    landing.ingest(extract, table, quarantine)
+    once = landing.read_landing(spark, table).count()
+    landing.ingest(extract, table, quarantine)
+    assert landing.read_landing(spark, table).count() == once
+    one_day = extract.where(F.col("PARTITION_DAY") == 1).limit(3)
+    landing.ingest(one_day, table, quarantine)
+    touched = one_day.select(*landing.PARTITIONS).distinct().count()
+    after = landing.read_landing(spark, table)
+    kept = extract.join(one_day.select(*landing.PARTITIONS).distinct(), landing.PARTITIONS, "left_anti") \
+        .where(F.col("ID").isNotNull() & F.col("PARTITION_YEAR").isNotNull() & F.col("PARTITION_MONTH").isNotNull()
+               & F.col("PARTITION_DAY").isNotNull()).count()
+    assert touched >= 1 and after.count() == kept + 3
+    rejected = spark.read.parquet(quarantine)
+    assert set(r[0] for r in rejected.select("reject_reason").distinct().collect()) <= {"missing_id", "missing_partition"}
