@@ -17,12 +17,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Every table this library writes and every stream checkpoint lives under it,
-    so lost executors can recompute from files every node can read. When the
-    session names no such folder (a local session), a fresh local folder is
-    created and registered; on a cluster the setting is expected to be present.
+    so lost executors can recompute from files every node can read. A local
+    session (``local[...]`` master) without the setting gets a fresh local
+    folder; on a cluster a missing setting is an error, since a folder on one
+    machine is not shared.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on the cluster's shared file system")
         path = tempfile.mkdtemp(prefix="strata-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
         spark.conf.set(CHECKPOINT_CONF, path)
