@@ -152,3 +152,18 @@ def test_propensity_scores_open_leads(spark):
     rows = scores.collect()
     assert all(0.0 <= r["propensity"] <= 1.0 for r in rows)
     assert len({r["lead_id"] for r in rows}) == len(rows)
+
+
+def test_saved_model_scores_the_same(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    landing = read_table(spark, sf001, "lead_landing")
+    model, _, scores = propensity.fit_and_score(landing)
+    model.write().save(str(tmp_path / "model"))
+    again = PipelineModel.load(str(tmp_path / "model"))
+    features = propensity.first_versions(landing)
+    reloaded = again.transform(scores.select("lead_id").join(features, "lead_id")).select(
+        "lead_id", propensity.vector_to_array("probability")[1].alias("propensity"))
+    got = {r[0]: r[1] for r in reloaded.collect()}
+    for r in scores.collect():
+        assert abs(got[r[0]] - r[1]) < 1e-12
