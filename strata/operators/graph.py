@@ -73,7 +73,7 @@ def chain_depths(tables: list[DataFrame]) -> DataFrame:
     return state.select("node", "depth", F.when(~F.col("in_loop"), F.col("cur")).alias("root"), "in_loop")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest labelled member of each node's connected component.
 
     ``nodes`` has ``node`` and ``label`` (NULL for helper hub nodes that
@@ -83,13 +83,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     before the shuffle, so a hub with very many neighbours costs no more than
     many small ones. After each round every node also takes the label of
     the node its label names (labels are node ids of the same component), a
-    shortcut that roughly halves the number of rounds on long paths. Rounds
-    stop when no label changes.
+    shortcut that roughly halves the number of rounds on long paths. Labels
+    only ever get smaller, so the rounds end by themselves, when none changes.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.distinct())
     labels = cut_lineage(nodes.select("node", "label"))
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("offer")), "src") \
             .select(F.col("dst").alias("node"), "offer")
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
@@ -103,4 +103,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = nxt.select("node", F.col("new").alias("label"))
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
