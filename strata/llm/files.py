@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def write_new(folder: str, suffix: str, parts: Iterable[bytes]) -> str:
@@ -28,3 +29,8 @@ def open_file(folder: str, name: str):
     """A seekable reader of ``name`` in ``folder``."""
     system, path = fs.FileSystem.from_uri(folder)
     return system.open_input_file(f"{path}/{name}")
+
+
+def spread(manifest: DataFrame) -> DataFrame:
+    """``manifest`` over as many tasks as a shuffle has: its rows are few and small, the files they name are not."""
+    return manifest.repartition(int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions")), "name")

@@ -82,7 +82,7 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     copies = F.floor(F.col("target") / F.col("source_size")).cast("long")
     found = targets.where("source_size > 0").select(
         "source", copies.alias("copies"), F.lit(0).cast("long").alias("prefix"),
-        (F.col("target") - copies * F.col("source_size")).alias("left"))
+        (F.col("target") - copies * F.col("source_size")).alias("left")).where("left > 0")
     done = 0
     for bits in (BUCKET_BITS, BUCKET_BITS, HASH_BITS - 2 * BUCKET_BITS):
         found = _boundary(sized, found.select("source", "copies", "prefix", "left"), done, bits)

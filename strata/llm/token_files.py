@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from strata.llm.files import open_file, write_new
+from strata.llm.files import open_file, spread, write_new
 from strata.session import run_dir
 
 MAGIC, BLOCK = b"DAC1", 512
@@ -223,7 +223,7 @@ def map_token_files(spark: SparkSession, folder: str, each: Callable[[np.ndarray
                     yield pa.RecordBatch.from_arrays(places + [pa.array(v, f.type) for v, f in zip(made, fields)],
                                                      names=["doc_id", "start", *fields.names])
 
-    return manifest.repartition("name").mapInArrow(read, f"doc_id bigint, start bigint, {schema}")
+    return spread(manifest).mapInArrow(read, f"doc_id bigint, start bigint, {schema}")
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:

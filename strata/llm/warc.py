@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.files import open_file, write_new
+from strata.llm.files import open_file, spread, write_new
 from strata.session import run_dir
 
 #: Compressed bytes after which an archive is closed.
@@ -222,7 +222,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                     if rows:
                         yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
-    return spark.read.parquet(f"{folder}/manifest").repartition("name").mapInArrow(read, schema)
+    return spread(spark.read.parquet(f"{folder}/manifest")).mapInArrow(read, schema)
 
 
 def convert_archives(spark: SparkSession, archives: DataFrame) -> DataFrame:
