@@ -61,10 +61,13 @@ def _boundary(sized: DataFrame, found: DataFrame, done: int, bits: int) -> DataF
     ``found`` has one row per source: the hash prefix in which its budget runs out and what is
     ``left`` to take there. Only documents with that prefix are summed.
     """
-    part = F.shiftright("hash", HASH_BITS - done - bits)
-    inside = sized.select("source", "size", part.alias("bucket"), F.shiftright("hash", HASH_BITS - done).alias("at")).alias("s").join(
-        found.alias("f"), F.col("s.source").eqNullSafe(F.col("f.source")) & (F.col("s.at") == F.col("f.prefix")))
-    histogram = inside.groupBy("f.source", "copies", "left", "bucket").agg(F.sum("size").alias("size"))
+    rows = sized.select("source", "size", F.shiftright("hash", HASH_BITS - done - bits).alias("bucket"),
+                        F.shiftright("hash", HASH_BITS - done).alias("at"))
+    if not done:  # all documents count: sum them before the join, so a large source is a few thousand rows
+        rows = rows.groupBy("source", "at", "bucket").agg(F.sum("size").alias("size"))
+    histogram = rows.alias("s").join(
+        found.alias("f"), F.col("s.source").eqNullSafe(F.col("f.source")) & (F.col("s.at") == F.col("f.prefix"))
+    ).groupBy("f.source", "copies", "left", "bucket").agg(F.sum("size").alias("size"))
     before = F.coalesce(F.sum("size").over(
         Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return histogram.withColumn("before", before).where(
