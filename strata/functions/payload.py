@@ -23,8 +23,11 @@ def parse_payload(payload: Column | str) -> Column:
     all three are NULL unless the status is ``ok``.
     """
     raw = F.col(payload) if isinstance(payload, str) else payload
-    v = F.call_function("try_parse_json", raw)
-    is_object = F.coalesce(F.call_function("schema_of_variant", v).startswith("OBJECT"), F.lit(False))
+    # The parser stops at the end of a value; inside brackets, text after it is an error or a second element.
+    listed = F.call_function("try_parse_json", F.concat(F.lit("["), raw, F.lit("]")))
+    v = F.call_function("variant_get", listed, F.lit("$[0]"))
+    alone = F.call_function("variant_get", listed, F.lit("$[1]")).isNull()
+    is_object = F.coalesce(F.call_function("schema_of_variant", v).startswith("OBJECT") & alone, F.lit(False))
     status = F.when(raw.isNull(), "missing").when(is_object, "ok").otherwise("invalid")
     ok = status == "ok"
     return F.struct(

@@ -203,6 +203,8 @@ def volume_anomalies(landing: DataFrame) -> DataFrame:
     The normal pattern is learned per weekday as the median and median
     absolute deviation of the daily figures; a day is flagged when the
     modified z-score 0.6745 (x - median) / MAD of either figure exceeds 3.5.
+    Where more than half of the days are equal and the MAD is 0, the mean
+    absolute deviation takes its place (0.7979 (x - median) / mean deviation).
     Days are few, so the statistics run over one small table of daily figures.
     """
     daily = load_monitor(landing).select(
@@ -212,16 +214,19 @@ def volume_anomalies(landing: DataFrame) -> DataFrame:
                                        F.median("duplicate_share").alias("dup_median"))
     dev = daily.join(med, "weekday").withColumn("__rd", F.abs(F.col("rows") - F.col("rows_median"))) \
         .withColumn("__dd", F.abs(F.col("duplicate_share") - F.col("dup_median")))
-    mad = dev.groupBy("weekday").agg(F.median("__rd").alias("rows_mad"), F.median("__dd").alias("dup_mad"))
+    mad = dev.groupBy("weekday").agg(F.median("__rd").alias("rows_mad"), F.median("__dd").alias("dup_mad"),
+                                     F.avg("__rd").alias("rows_mean_dev"), F.avg("__dd").alias("dup_mean_dev"))
     scored = dev.join(mad, "weekday")
 
-    def z(x, m, d):
-        return F.when(F.col(d) > 0, F.lit(0.6745) * (F.col(x) - F.col(m)) / F.col(d)).otherwise(F.lit(0.0))
+    def z(x, m, d, mean):
+        away = F.col(x) - F.col(m)
+        return (F.when(F.col(d) > 0, F.lit(0.6745) * away / F.col(d))
+                .when(F.col(mean) > 0, F.lit(0.7979) * away / F.col(mean)).otherwise(F.lit(0.0)))
 
     out = scored.select("load_date", "rows", "duplicate_rows", "duplicate_share",
                         F.col("rows_median").alias("expected_rows"), F.col("dup_median").alias("expected_duplicate_share"),
-                        z("rows", "rows_median", "rows_mad").alias("rows_score"),
-                        z("duplicate_share", "dup_median", "dup_mad").alias("duplicate_score"))
+                        z("rows", "rows_median", "rows_mad", "rows_mean_dev").alias("rows_score"),
+                        z("duplicate_share", "dup_median", "dup_mad", "dup_mean_dev").alias("duplicate_score"))
     flag = (F.abs("rows_score") > ANOMALY_SCORE) | (F.abs("duplicate_score") > ANOMALY_SCORE)
     return out.withColumn("is_anomaly", flag)
 

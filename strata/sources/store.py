@@ -77,7 +77,7 @@ class TableStore:
         writer.parquet(where)
         return self.spark.read.parquet(where)
 
-    def read_all(self, name: str) -> DataFrame | None:
-        """All committed versions of ``name`` together (for tables kept as one part per batch)."""
-        committed = self._committed(name)
-        return self.spark.read.parquet(*committed.values()) if committed else None
+    def read_all(self, name: str, before: int | None = None) -> DataFrame | None:
+        """All committed versions of ``name`` together, or those under ``before`` (for tables kept as one part per batch)."""
+        parts = [where for version, where in self._committed(name).items() if before is None or version < before]
+        return self.spark.read.parquet(*parts) if parts else None

@@ -1,8 +1,8 @@
 """Streaming jobs over web-form submissions.
 
 Every job reads the submissions as a stream in arrival order, counts retried
-deliveries once (streaming deduplication on submission_id, with state bounded
-by a watermark on arrival time), and folds each micro-batch into a stored
+deliveries once (each batch is compared with the stored ids of earlier ones,
+however late a file arrives), and folds each micro-batch into a stored
 table exactly once: the table's version number is the batch's, so a batch
 replayed after a restart is recognized and skipped. Results are correct
 however late a submission arrives relative to its own submission time.
@@ -10,6 +10,8 @@ however late a submission arrives relative to its own submission time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,26 +24,33 @@ from strata.sources.store import TableStore
 from strata.sources.tables import read_table
 from strata.streaming.sources import append_batch, read_batches, run_to_end, stream_table, versioned_batch
 
-# Retries are identical copies, so they share an arrival time; state for a
-# submission id is kept for this long after the stream's latest arrival.
-RETRY_HORIZON = "7 days"
 # A gap of more than 30 minutes starts a new session (exactly 30 continues).
-SESSION_GAP = "30 minutes 1 microsecond"
+SESSION_GAP = "30 minutes"
 
 
-def unique_stream(stream: DataFrame) -> DataFrame:
-    """Drops retried deliveries: one row per submission_id across micro-batches.
+def unique_submissions(store: TableStore, apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wraps a micro-batch function so that it sees every submission once, in whatever order files arrive.
 
-    The watermark runs on a copy of the arrival time as a session-zone
-    timestamp (watermarks need one); only the state horizon depends on it.
+    Copies of a submission are equal in every column. A batch drops its own repeats and those
+    whose ids earlier batches have stored for the same span of arrival times, then stores its own
+    ids as the part numbered by the batch. A replayed batch compares with earlier parts only, so
+    it finds the same rows again.
     """
-    arrival = stream.withColumn("__arrival", F.col("received_at").cast("timestamp"))
-    unique = arrival.withWatermark("__arrival", RETRY_HORIZON).dropDuplicates(["submission_id", "__arrival"])
-    return unique.drop("__arrival")
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["submission_id"])
+        seen = store.read_all("seen_submissions", before=batch_id + 1)
+        if seen is not None:
+            first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+            rows = rows.join(seen.where(F.col("received_at").between(F.lit(first), F.lit(last))).select("submission_id"),
+                             "submission_id", "left_anti").select(*batch.columns)
+        append_batch(store, "seen_submissions", rows.select("submission_id", "received_at"), batch_id)
+        apply(rows, batch_id)
+
+    return each
 
 
 def _submissions(spark: SparkSession, root: str, max_files: int | None) -> DataFrame:
-    return unique_stream(stream_table(spark, root, "web_form_submissions", max_files))
+    return stream_table(spark, root, "web_form_submissions", max_files)
 
 
 # --- ingest -----------------------------------------------------------------
@@ -73,7 +82,7 @@ def run_ingest(spark: SparkSession, root: str, base: str, max_files: int | None
     """Runs (or resumes) the ingest stream under ``base`` until all available input is read."""
     store = TableStore(spark, f"{base}/tables")
     writer = _submissions(spark, root, max_files).writeStream.foreachBatch(
-        lambda b, i: ingest_batch(store, b, i))
+        unique_submissions(store, lambda b, i: ingest_batch(store, b, i)))
     run_to_end(writer, f"{base}/checkpoints/ingest")
     return store
 
@@ -97,7 +106,8 @@ def _fold(spark: SparkSession, root: str, job: str, name: str, reduce_batch, mer
         part = reduce_batch(batch)
         versioned_batch(store, name, batch_id, lambda prev: part if prev is None else merge(prev.unionByName(part)))
 
-    run_to_end(_submissions(spark, root, max_files).writeStream.foreachBatch(apply), f"{base}/checkpoints/{name}")
+    writer = _submissions(spark, root, max_files).writeStream.foreachBatch(unique_submissions(store, apply))
+    run_to_end(writer, f"{base}/checkpoints/{name}")
     return store
 
 
@@ -267,7 +277,8 @@ def web_form_sessions(spark: SparkSession, root: str, max_files: int | None = No
 
         versioned_batch(store, "sessions", batch_id, update)
 
-    run_to_end(_submissions(spark, root, max_files).writeStream.foreachBatch(apply), f"{base}/checkpoints/sessions")
+    writer = _submissions(spark, root, max_files).writeStream.foreachBatch(unique_submissions(store, apply))
+    run_to_end(writer, f"{base}/checkpoints/sessions")
     web = read_table(spark, root, "web_form_submissions")
     return _stored(store, "sessions", sessionize(web.limit(0)))
 
@@ -290,18 +301,17 @@ def lead_matches(submissions: DataFrame, leads: DataFrame) -> DataFrame:
 def web_lead_match_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Matches each arriving submission to a CRM lead and writes matches continuously.
 
-    A stream-static join against the staged leads. The lead keys (ID and
+    A join of each micro-batch with the staged leads. The lead keys (ID and
     email) are written once before the stream starts, so micro-batches read
-    that narrow table instead of recomputing staging each time; the Parquet
-    file sink commits each micro-batch exactly once through its own log.
+    that narrow table instead of recomputing staging each time.
     """
     base = run_dir(spark, "web_lead_match")
     store = TableStore(spark, f"{base}/tables")
     leads = store.write("lead_keys", current_leads(read_table(spark, root, "lead_landing")).select("ID", "EMAIL"))
-    matches = lead_matches(_submissions(spark, root, max_files), leads)
-    writer = matches.writeStream.format("parquet").option("path", f"{base}/matches").outputMode("append")
+    writer = _submissions(spark, root, max_files).writeStream.foreachBatch(
+        unique_submissions(store, lambda b, i: append_batch(store, "matches", lead_matches(b, leads), i)))
     run_to_end(writer, f"{base}/checkpoints/matches")
-    return spark.read.parquet(f"{base}/matches")
+    return read_batches(store, "matches", lead_matches(read_table(spark, root, "web_form_submissions"), leads).schema)
 
 
 # --- SQL statements of the final states ---------------------------------------

@@ -48,6 +48,42 @@ def test_split_arrival_gives_same_state(spark, duck, split_root, job, sql):
     assert_same_rows(job(spark, split_root, max_files=1), sql, duck)
 
 
+@pytest.fixture(scope="module")
+def newest_first_root(split_root):
+    """The same tables with the web submissions' files arriving in reverse order."""
+    root = tempfile.mkdtemp(prefix="strata-reversed-")
+    for t in TABLES:
+        if t == "web_form_submissions":
+            os.makedirs(f"{root}/{t}.parquet")
+            for i, name in enumerate(sorted(os.listdir(f"{split_root}/{t}.parquet"), reverse=True)):
+                pq.write_table(pq.ParquetFile(f"{split_root}/{t}.parquet/{name}").read(), f"{root}/{t}.parquet/{name}")
+                os.utime(f"{root}/{t}.parquet/{name}", (1_700_000_000 + 60 * i,) * 2)
+        else:
+            os.symlink(f"{split_root}/{t}.parquet", f"{root}/{t}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("job,sql", CASES[:6], ids=[c[0].__name__ for c in CASES[:6]])
+def test_files_out_of_arrival_order_lose_nothing(spark, duck, newest_first_root, job, sql):
+    assert_same_rows(job(spark, newest_first_root, max_files=1), sql, duck)
+
+
+def test_payload_must_be_one_json_object(spark):
+    from strata.functions.payload import parse_payload
+
+    texts = ['{"budget": 5}', '{"budget": 5} trailing', '{"budget": 5}, {"budget": 6}', "[1]", "5", '{"budget"', "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, payload string")
+    got = [r["p"]["payload_status"] for r in df.select("i", parse_payload("payload").alias("p")).orderBy("i").collect()]
+    assert got == ["ok"] + ["invalid"] * 6 + ["missing"]
+
+
+def test_sessions_part_after_more_than_thirty_minutes(spark):
+    rows = [(1, "a", "2024-01-01 10:00:00"), (2, "a", "2024-01-01 10:30:00"), (3, "a", "2024-01-01 11:00:00.000001")]
+    df = spark.createDataFrame(rows, "submission_id long, email string, t string").selectExpr(
+        "submission_id", "email", "cast(t as timestamp_ntz) AS submitted_at", "'f' AS form_name")
+    assert sorted(r["submissions"] for r in web_forms.merge_sessions(web_forms.sessionize(df)).collect()) == [1, 2]
+
+
 def test_ingest_restart_neither_loses_nor_duplicates(spark, duck, sf001):
     base = tempfile.mkdtemp(prefix="strata-ingest-")
     first = web_forms.run_ingest(spark, sf001, base)
