@@ -40,7 +40,7 @@ SHINGLE = 5
 #: Sketches per text and shingles per sketch: at similarity 0.8, one pair in 10,000 shares no sketch.
 SKETCHES, MINIMA = 16, 4
 #: Distinct words whose hashes a worker remembers.
-KNOWN = 1_000_000
+KNOWN = 200_000
 
 
 class WordHashes(dict):

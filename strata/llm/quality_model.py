@@ -28,7 +28,7 @@ BUCKETS, DIMS, NONZERO = 2048, 48, 4
 #: Largest number of labelled documents from which the network learns.
 TRAINING_ROWS = 20_000
 #: Tokens whose neighbours are counted at once, and distinct tokens that a worker remembers.
-CHUNK, KNOWN = 4_000_000, 1_000_000
+CHUNK, KNOWN = 4_000_000, 200_000
 #: Runs of letters and digits, and runs of marks, are tokens of their own.
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]+|_+")
 N_FEATURES = 2 * DIMS + 3
