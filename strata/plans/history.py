@@ -7,10 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators.setops import exact_dedup
 from strata.operators.windows import change_periods
 from strata.plans.common import inputs, job_store
-from strata.plans.staging import LANDING_COLUMNS
 
 STATE = ["STATUS", "OWNERID", "LEADSOURCE", "COUNTRY"]
 STATE_NAMES = {"STATUS": "lead_status", "OWNERID": "owner_id", "LEADSOURCE": "lead_source", "COUNTRY": "country"}
@@ -19,13 +17,13 @@ STATE_NAMES = {"STATUS": "lead_status", "OWNERID": "owner_id", "LEADSOURCE": "le
 def status_history(landing: DataFrame) -> DataFrame:
     """Slowly changing history of status, owner, source and country with validity intervals.
 
-    Distinct versions are ordered per lead by update time, load time and the
-    state columns (ascending, NULLs first); consecutive versions with equal
-    state form one period.
+    Versions are ordered per lead by update time, load time and the state
+    columns (ascending, NULLs first); consecutive versions with equal state
+    form one period. Rows of a file that was loaded twice sort next to each
+    other with equal state, so they never open a period and stay in.
     """
-    versions = exact_dedup(landing.where(F.col("ID").isNotNull() & F.col("SFK_RECORD_UPDATE_DT").isNotNull())
-                           .select(*LANDING_COLUMNS))
     order = ["SFK_RECORD_UPDATE_DT", "LOAD_DATETIME", *STATE]
+    versions = landing.where(F.col("ID").isNotNull() & F.col("SFK_RECORD_UPDATE_DT").isNotNull()).select("ID", *order)
     periods = change_periods(versions, "ID", order, STATE, "SFK_RECORD_UPDATE_DT",
                              bucket=F.to_date("SFK_RECORD_UPDATE_DT"))
     return periods.select(F.col("ID").alias("lead_id"), "version_no",
