@@ -27,8 +27,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def landing_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Every row of a landing table, read under its declared types."""
+def landing_scan(spark: SparkSession, path: str, schema: StructType, missing: str = "error") -> DataFrame:
+    """Every row of a landing table, read under its declared types.
+
+    Declared columns that the stored table lacks raise, since a renamed source
+    column would otherwise read as all NULL; ``missing="null"`` fills them with
+    NULLs. The stored columns come from one file's footer.
+    """
+    if missing == "error":
+        stored = {c.lower() for c in spark.read.parquet(path).columns}
+        absent = [c for c in schema.names if c.lower() not in stored]
+        if absent:
+            raise ValueError(f"{path} lacks the declared columns {absent}")
     return spark.read.schema(schema).parquet(path)
 
 
