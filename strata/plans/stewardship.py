@@ -125,11 +125,9 @@ def erase_pii(landing: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def lead_pii_erasure(spark: SparkSession, root: str) -> DataFrame:
-    """Replaces the stored landing table with its erased rows (a new table version)."""
+    """Stores the landing table with its erased rows; no copy with the personal data is written."""
     landing, corrections = inputs(spark, root, "lead_landing", "lead_corrections")
-    store = job_store(spark, "landing_erasure")
-    stored = store.write("lead_landing", landing)
-    return store.write("lead_landing", erase_pii(stored, corrections))
+    return job_store(spark, "landing_erasure").write("lead_landing", erase_pii(landing, corrections))
 
 
 LEAD_PII_ERASURE_SQL = "SELECT " + ", ".join(

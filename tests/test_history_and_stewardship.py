@@ -84,3 +84,16 @@ def test_loading_an_extract_again_replaces_its_partitions(spark, sf001, tmp_path
     assert touched >= 1 and after.count() == kept + 3
     rejected = spark.read.parquet(quarantine)
     assert set(r[0] for r in rejected.select("reject_reason").distinct().collect()) <= {"missing_id", "missing_partition"}
+
+
+def test_erasure_leaves_no_file_with_personal_data(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from strata.sources.tables import read_table
+
+    written = stewardship.lead_pii_erasure(spark, sf001).inputFiles()[0]
+    every_version = spark.read.option("recursiveFileLookup", "true").parquet(written.rsplit("/", 3)[0])
+    asked = read_table(spark, sf001, "lead_corrections").where(F.col("REASON") == stewardship.ERASURE_REASON).select("ID")
+    erased = every_version.join(asked.distinct(), "ID")
+    assert erased.count() > 0
+    assert erased.where(F.coalesce(*[F.col(c).cast("string") for c in stewardship.PII_COLUMNS]).isNotNull()).count() == 0
