@@ -19,14 +19,15 @@ from strata.functions.keys import surrogate_key
 from strata.functions.numbers import round_plain_decimal
 from strata.functions.times import ntz
 from strata.operators.audit import Run, audit_columns, audit_names, upsert
-from strata.operators.projection import after_high_water_mark, apply_contract, curate, stamp_lineage
+from strata.operators.projection import after_high_water_mark, apply_contract, stamp_lineage
 from strata.operators.windows import latest_per_key
 from strata.plans import oracle
 from strata.plans.common import DEFAULT_RUN, inputs, job_store
 from strata.session import run_dir
 from strata.plans.staging import stage_leads, version_order
-from strata.sources.sinks import publish_view
+from strata.sources.sinks import publish_view, register_table
 from strata.sources.store import TableStore
+from strata.sources.tables import table_path
 
 KEY = "sales_lead_row_id"
 ZONE = "conformed"
@@ -101,11 +102,6 @@ def staged_after_mark(landing: DataFrame, target: DataFrame | None) -> tuple[Dat
     return stage_leads(landing), mark
 
 
-def _target_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    (target,) = inputs(spark, root, "lead_target_snapshot")
-    return target
-
-
 def lead_conformed_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Loads new staging versions into the stored conformed lead table and writes the new table."""
     landing, target = inputs(spark, root, "lead_landing", "lead_target_snapshot")
@@ -114,22 +110,15 @@ def lead_conformed_incremental_load(spark: SparkSession, root: str) -> DataFrame
     return job_store(spark, "sales_lead").write("sales_lead", out)
 
 
-def curated_view(conformed: DataFrame) -> DataFrame:
-    """The 34 consumer columns of the conformed lead table, reordered, four renamed."""
-    return curate(conformed, schemas.CURATED_LEAD_COLUMNS)
-
-
-def publish_curated(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Publishes the curated view of the conformed lead table stored at ``location`` under ``name``."""
-    return publish_view(spark, name, location, schemas.CURATED_LEAD_COLUMNS)
+def publish_curated(spark: SparkSession, location: str) -> DataFrame:
+    """Publishes view ``sales_lead_v``, the 34 consumer columns of the conformed lead table stored at ``location``."""
+    register_table(spark, "sales_lead", location)
+    return publish_view(spark, "sales_lead_v", "sales_lead", schemas.CURATED_LEAD_COLUMNS)
 
 
 def lead_curated_view(spark: SparkSession, root: str) -> DataFrame:
     """Publishes the curated lead view over the stored conformed lead table."""
-    store = job_store(spark, "sales_lead_curated")
-    target = _target_snapshot(spark, root)
-    store.write("sales_lead", target)
-    return publish_curated(spark, "sales_lead_v", store.location("sales_lead"))
+    return publish_curated(spark, table_path(root, "lead_target_snapshot"))
 
 
 def lead_full_refresh_chain(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +127,7 @@ def lead_full_refresh_chain(spark: SparkSession, root: str) -> DataFrame:
     store = job_store(spark, "sales_lead_full_refresh")
     staged = store.write("lead_staging", stage_leads(landing, settle_ties=True))
     store.write("sales_lead", incremental_load(staged, None))
-    return publish_curated(spark, "sales_lead_v", store.location("sales_lead"))
+    return publish_curated(spark, store.location("sales_lead"))
 
 
 def _run_once(store: TableStore, landing: DataFrame, run: Run, extra=None) -> DataFrame:

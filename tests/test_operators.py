@@ -10,7 +10,8 @@ from strata.operators.audit import Run, audit_columns, upsert
 from strata.operators.projection import after_high_water_mark, apply_contract, normalize_names
 from strata.operators.survivorship import Tier, merge_precedence, merge_with_overlay
 from strata.operators.windows import latest_per_key, newest_first
-from strata.sources.sinks import publish_view
+from strata.sources.sinks import publish_view, register_table
+from strata.sources.store import TableStore
 from strata.sources.tables import env_scan, filter_input
 
 
@@ -128,13 +129,29 @@ def test_environment_scan_and_filters(spark):
         env_scan(spark, "{Environment}_landing.crm.lead", "nowhere").collect()
 
 
-def test_published_view_reads_current_files(spark, tmp_path):
+def test_published_view_follows_the_table(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write("t", spark.createDataFrame([(1, "a")], "n int, s string"))
+    register_table(spark, "strata_test_table", store.location("t"))
+    view = publish_view(spark, "strata_test_view", "strata_test_table", [("number", "n")])
+    assert view.columns == ["number"] and [r[0] for r in view.collect()] == [1]
+    store.write("t", spark.createDataFrame([(2, "b", 0.5), (3, "c", 1.5)], "n int, s string, x double"))
+    register_table(spark, "strata_test_table", store.location("t"))
+    assert sorted(r[0] for r in spark.table("strata_test_view").collect()) == [2, 3]
+    assert spark.table("strata_test_table").agg({"x": "sum"}).first()[0] == 2.0
+
+
+def test_renamed_source_column_raises(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    from strata.sources.tables import landing_scan
+
     where = str(tmp_path / "t")
-    spark.createDataFrame([(1, "a")], "n int, s string").write.parquet(where)
-    view = publish_view(spark, "strata_test_view", where, [("number", "n")])
-    assert view.columns == ["number"]
-    spark.createDataFrame([(2, "b")], "n int, s string").write.mode("append").parquet(where)
-    assert sorted(r[0] for r in spark.table("strata_test_view").collect()) == [1, 2]
+    spark.createDataFrame([(1, "a")], "id int, state string").write.parquet(where)
+    declared = StructType.fromDDL("ID int, STATUS string")
+    with pytest.raises(ValueError, match="STATUS"):
+        landing_scan(spark, where, declared)
+    assert [tuple(r) for r in landing_scan(spark, where, declared, missing="null").collect()] == [(1, None)]
 
 
 def test_derived_inputs_from_sql_and_callables(spark):
