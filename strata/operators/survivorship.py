@@ -71,6 +71,18 @@ def merge_precedence(df: DataFrame, keys: Sequence[str | Column], rules: dict[st
     return df.groupBy(*[_col(k) for k in keys]).agg(*aggs)
 
 
+def with_overlay(df: DataFrame, existing: DataFrame, key: str, columns: Sequence[str],
+                 alias: str) -> tuple[DataFrame, dict[str, Column]]:
+    """Left-joins an overlay to ``df``, whose driving side is aliased ``alias``.
+
+    Returns the joined rows and, per listed column, the overlay's non-NULL
+    value or else the driving side's.
+    """
+    e = existing.select(F.col(key).alias("__ov_key"), *[F.col(c).alias(f"__ov_{c}") for c in columns])
+    joined = df.join(e, F.col(f"{alias}.{key}") == F.col("__ov_key"), "left")
+    return joined, {c: F.coalesce(F.col(f"__ov_{c}"), F.col(f"{alias}.{c}")) for c in columns}
+
+
 def merge_with_overlay(
     df: DataFrame,
     existing: DataFrame | None,
@@ -91,9 +103,6 @@ def merge_with_overlay(
         aggs = [precedence(v, tiers).alias(out) for out, (v, tiers) in rules.items()]
         return df.groupBy(*[_col(k) for k in keys]).agg(*aggs, *extra_aggs)
     touched = sorted({v for v, _ in rules.values()} | {t.column for _, ts in rules.values() for t in ts})
-    e = existing.select(F.col(key).alias("__ov_key"), *[F.col(c).alias(f"__ov_{c}") for c in touched])
-    d = df.alias("__d")
-    joined = d.join(e, F.col(f"__d.{key}") == F.col("__ov_key"), "left")
-    star = {c: F.coalesce(F.col(f"__ov_{c}"), F.col(f"__d.{c}")) for c in touched}
+    joined, star = with_overlay(df.alias("__d"), existing, key, touched, "__d")
     aggs = [precedence(star[v], tiers, tested=star).alias(out) for out, (v, tiers) in rules.items()]
     return joined.groupBy(*[F.col(f"__d.{k}") if isinstance(k, str) else k for k in keys]).agg(*aggs, *extra_aggs)

@@ -19,8 +19,9 @@ from strata.operators.audit import Run, audit_columns, audit_names, upsert
 from strata.operators.joins import lookup_chain
 from strata.operators.projection import after_high_water_mark, apply_contract
 from strata.operators.setops import union_sources
-from strata.operators.survivorship import Tier, precedence
+from strata.operators.survivorship import precedence, with_overlay
 from strata.plans.spec import Branch, ColumnSpec, ModelSpec
+from strata.sources.store import TableStore
 
 AUDIT_ORDINAL = 1000
 
@@ -56,6 +57,16 @@ def source_branch(inputs: Mapping[str, DataFrame], branch: Branch, columns: Sequ
     return df.select(*[_mapped(c, branch).alias(normalize_name(c.target)) for c in columns])
 
 
+def _driving_column(e: str | Column | None, alias: str, columns: Sequence[str]) -> str | None:
+    """The driving relation's column that ``e`` plainly names, in any case and with or without the alias."""
+    if not isinstance(e, str):
+        return None
+    prefix, _, name = e.strip().replace("`", "").rpartition(".")
+    if prefix and prefix.lower() != alias.lower():
+        return None
+    return next((c for c in columns if c.lower() == name.lower()), None)
+
+
 def _merged_branch(inputs: Mapping[str, DataFrame], branch: Branch, columns: Sequence[ColumnSpec], key: str) -> DataFrame:
     """A conformed branch: lookups, optional overlay and one aggregation by the merge rules."""
     if not any(branch.mapping_key in c.sources for c in columns):
@@ -65,18 +76,30 @@ def _merged_branch(inputs: Mapping[str, DataFrame], branch: Branch, columns: Seq
     if driving is None:
         raise KeyError(f"input {src!r} is not bound")
     df = lookup_chain(driving.alias(src), inputs, branch.lookups)
-    tested_cols = {t.column for c in columns if isinstance(c.rule, (list, tuple)) for t in c.rule}
 
+    def named(e: str | Column | None) -> str | None:
+        return _driving_column(e, src, driving.columns)
+
+    touched = set()
+    for c in columns:
+        e = c.sources.get(branch.mapping_key)
+        if not isinstance(c.rule, (list, tuple)) or e is None:
+            continue
+        read = [t.column for t in c.rule] + ([e] if branch.existing is not None else [])
+        unknown = [r for r in read if named(r) is None]
+        if unknown:
+            raise ValueError(f"precedence column {c.target!r} reads {unknown}, no plain column of {src!r}")
+        touched |= {named(r) for r in read}
     star: dict[str, Column] = {}
     if branch.existing is not None:
         existing = inputs[branch.existing]
-        overlay_cols = sorted(tested_cols | {
-            str(c.sources[branch.mapping_key]) for c in columns
-            if isinstance(c.rule, (list, tuple)) and isinstance(c.sources.get(branch.mapping_key), str)})
-        overlay_cols = [o for o in overlay_cols if o in existing.columns]
-        e = existing.select(F.col(key).alias("__ov_key"), *[F.col(o).alias(f"__ov_{o}") for o in overlay_cols])
-        df = df.join(e, F.col(f"{src}.{key}") == F.col("__ov_key"), "left")
-        star = {o: F.coalesce(F.col(f"__ov_{o}"), F.col(f"{src}.{o}")) for o in overlay_cols}
+        stored = {c.lower() for c in existing.columns}
+        df, star = with_overlay(df, existing, key, sorted(c for c in touched if c.lower() in stored), src)
+
+    def value(c: ColumnSpec, e: str | Column | None) -> Column:
+        if e is None:
+            return _typed_null(c)
+        return F.col(f"{src}.{named(e)}") if named(e) else _expr(e)
 
     groups, aggs, passthrough = [], [], []
     for c in columns:
@@ -87,20 +110,15 @@ def _merged_branch(inputs: Mapping[str, DataFrame], branch: Branch, columns: Seq
             passthrough.append(name)
             continue
         if isinstance(rule, str) and rule.strip().lower() == "group by":
-            expr = F.col(f"{src}.{e}") if isinstance(e, str) and e in driving.columns else (
-                _expr(e) if e is not None else _typed_null(c))
-            groups.append(expr.alias(name))
+            groups.append(value(c, e).alias(name))
         elif isinstance(rule, str) and rule.strip().lower() in ("max", "min"):
-            expr = _expr(e) if e is not None else _typed_null(c)
-            aggs.append(getattr(F, rule.strip().lower())(expr).alias(name))
+            aggs.append(getattr(F, rule.strip().lower())(value(c, e)).alias(name))
         elif isinstance(rule, (list, tuple)):
             if e is None:
                 aggs.append(F.first(_typed_null(c)).alias(name))
                 continue
-            value = star.get(e) if isinstance(e, str) and e in star else (
-                F.col(f"{src}.{e}") if isinstance(e, str) and e in driving.columns else _expr(e))
-            tested = {t.column: star.get(t.column, F.col(f"{src}.{t.column}")) for t in rule}
-            aggs.append(precedence(value, rule, tested=tested).alias(name))
+            tested = {t.column: star.get(named(t.column), F.col(f"{src}.{named(t.column)}")) for t in rule}
+            aggs.append(precedence(star.get(named(e), value(c, e)), rule, tested=tested).alias(name))
         else:
             raise ValueError(f"unknown merge rule {rule!r} for column {c.target!r}")
     if not groups and not aggs:
@@ -176,12 +194,20 @@ def incremental_model(
     return upsert(target, audited, [key])
 
 
-def staging_model(landing: DataFrame, columns: Sequence[str], system: str, table: str, key: str,
-                  updated: str, loaded: str, nulls_first: bool = False, missing: str = "error") -> DataFrame:
-    """Select, stamp lineage and keep the latest version per key (see :mod:`strata.plans.staging`)."""
-    from strata.plans.staging import staging_model as _staging
+def run_model(spec: ModelSpec, inputs: Mapping[str, DataFrame], store: TableStore, run: Run) -> DataFrame:
+    """Builds a model against its stored table and stores the result as the spec's materialization says.
 
-    return _staging(landing, list(columns), system, table, key, updated, loaded, nulls_first, missing)
+    ``table`` keeps this run's rows alone; ``incremental`` merges them into the
+    stored table on the spec's key. The run's rows, each tagged ``I`` or ``U``
+    in ``change_type``, are stored first, as ``<name>_changes``, so they are
+    computed once.
+    """
+    kind = spec.materialized.strip().lower()
+    if kind not in ("table", "incremental"):
+        raise ValueError(f"model {spec.name!r} has unknown materialization {spec.materialized!r}")
+    target = store.read(spec.name)
+    rows = store.write(f"{spec.name}_changes", build_model(spec, inputs, target, run)).drop("change_type")
+    return store.write(spec.name, upsert(target, rows, [spec.key]) if kind == "incremental" else rows)
 
 
 def _with_zone(spec: ModelSpec, zone: str) -> ModelSpec:

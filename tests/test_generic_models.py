@@ -141,3 +141,26 @@ def test_mark_audit_tag_and_upsert(t):
     merged = upsert(stored, tagged.drop("change_type"), ["o_custkey"])
     assert merged.count() == 1429 and merged.columns[-1] == "channel"
     assert merged.where("z_updated_batch_id = 'b1'").count() == 261
+
+
+@pytest.mark.parametrize("source", ["email", "EMAIL", "d.email", "D.Email"])
+def test_overlay_applies_however_the_column_is_written(spark, source):
+    # Made-up contacts and one correction.
+    rows = spark.createDataFrame([("a", "old", "Y"), ("b", "kept", "Y")], "k string, email string, live string")
+    fixes = spark.createDataFrame([("a", "new")], "k string, email string")
+    spec = ModelSpec("contact", "conformed", "k", [
+        ColumnSpec("k", 1, "string", {"crm": "k"}, "group by"),
+        ColumnSpec("email", 2, "string", {"crm": source}, [Tier("Y", "LIVE", "max", 1)])],
+        [Branch("crm", driving="d", existing="fixes")])
+    out = build_model(spec, {"d": rows, "fixes": fixes}, None, RUN)
+    assert {r["k"]: r["email"] for r in out.collect()} == {"a": "new", "b": "kept"}
+
+
+def test_overlay_over_an_expression_raises(spark):
+    rows = spark.createDataFrame([("a", "old", "Y")], "k string, email string, live string")
+    spec = ModelSpec("contact", "conformed", "k", [
+        ColumnSpec("k", 1, "string", {"crm": "k"}, "group by"),
+        ColumnSpec("email", 2, "string", {"crm": "lower(email)"}, [Tier("Y", "live", "max", 1)])],
+        [Branch("crm", driving="d", existing="fixes")])
+    with pytest.raises(ValueError, match="email"):
+        build_model(spec, {"d": rows, "fixes": rows}, None, RUN)
