@@ -151,6 +151,31 @@ def lead_incremental_restart(spark: SparkSession, root: str) -> DataFrame:
     return _run_once(store, landing, DEFAULT_RUN)
 
 
+REPAIR_RUN = Run("run-20250102", dt.datetime(2025, 1, 2))
+
+
+def repair_late_versions(staged: DataFrame, target: DataFrame, run: Run = REPAIR_RUN) -> DataFrame:
+    """The target with every lead whose latest version the high-water mark skipped.
+
+    A staging row enters if its key isn't in the target, or if it is newer than
+    its target row. Other target rows stay as they are, so a second repair
+    changes nothing.
+    """
+    known = target.select(F.col(KEY).alias("__key"), F.col(WATERMARK).alias("__stored"))
+    rows = apply_contract(lead_contract_rows(staged), CONTRACT)
+    newer = F.col(WATERMARK).isNotNull() & (F.col("__stored").isNull() | (F.col("__stored") < F.col(WATERMARK)))
+    late = rows.join(known, rows[KEY] == known["__key"], "left").where(F.col("__key").isNull() | newer)
+    audited = audit_columns(late.select(*CONTRACT_NAMES), target, KEY, ZONE, run, tag=None)
+    return upsert(target, audited, [KEY], check_unique=False)
+
+
+def lead_late_version_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the incremental load, then repairs the stored table from the whole extract."""
+    (landing,) = inputs(spark, root, "lead_landing")
+    loaded = lead_conformed_incremental_load(spark, root)
+    return job_store(spark, "sales_lead_repair").write("sales_lead", repair_late_versions(stage_leads(landing), loaded))
+
+
 def lead_schema_evolution_load(spark: SparkSession, root: str) -> DataFrame:
     """Incremental load whose batch brings industry and employee count; the table widens."""
     landing, target = inputs(spark, root, "lead_landing", "lead_target_snapshot")
@@ -349,6 +374,18 @@ FROM batch b LEFT JOIN lead_target_snapshot t ON t.sales_lead_row_id = b.sales_l
 
 LEAD_INCREMENTAL_RESTART_SQL = LEAD_CONFORMED_INCREMENTAL_LOAD_SQL
 
+LEAD_LATE_VERSION_REPAIR_SQL = LEAD_BATCH_CTE + f""",
+loaded AS ({LEAD_CONFORMED_INCREMENTAL_LOAD_SQL}),
+late AS (SELECT m.* FROM mapped m LEFT JOIN loaded t ON t.sales_lead_row_id = m.sales_lead_row_id
+         WHERE t.sales_lead_row_id IS NULL OR m.landing_updated_date_time > t.landing_updated_date_time
+            OR (m.landing_updated_date_time IS NOT NULL AND t.landing_updated_date_time IS NULL))
+SELECT t.* FROM loaded t WHERE t.sales_lead_row_id NOT IN (SELECT sales_lead_row_id FROM late)
+UNION ALL
+SELECT b.*, coalesce(t.conformed_created_batch_id, 'run-20250102'),
+       coalesce(t.conformed_created_date_time, TIMESTAMP '2025-01-02 00:00:00'),
+       'run-20250102', TIMESTAMP '2025-01-02 00:00:00', coalesce(t.conformed_record_version, 0) + 1
+FROM late b LEFT JOIN loaded t ON t.sales_lead_row_id = b.sales_lead_row_id"""
+
 LEAD_SCHEMA_EVOLUTION_LOAD_SQL = LEAD_BATCH_CTE.replace(
     "FROM lead_staging)", ", INDUSTRY AS industry, NUMBEROFEMPLOYEES AS number_of_employees FROM lead_staging)") + """,
 batch AS (SELECT * FROM mapped WHERE landing_updated_date_time >
