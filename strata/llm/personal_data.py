@@ -7,7 +7,9 @@ plus sign, say). The tagger reads overlapping windows around every digit and
 at-sign, since no kind does without one; each character takes its tag from the
 window in which it lies nearest the middle, and runs of a tag over the whole
 text become spans. A tagged span counts if it passes the kind's exact check and
-touches nothing that the patterns have already accepted or rejected.
+touches nothing that the patterns have accepted, nor an address or a full card
+number that failed its check. A match of another length doesn't block: it may be several
+items in a row, such as a phone number and a card number, which the tagger tells apart.
 
 Defined results: null and empty texts hold no spans. Positions are code points
 with an exclusive end.
@@ -105,38 +107,48 @@ def tagged_spans(text: str, tagger: CharTagger) -> list[Span]:
     return [(int(p[0]), int(t[0]) - 1, int(p[-1]) + 1) for p, t in zip(np.split(places, cut), np.split(tags, cut)) if len(p)]
 
 
+#: Forms of each kind that the tagger may add, the most clearly marked first; valid IP addresses are all exact matches.
 _MORE = (
-    re.compile(r"[^\s@<>()\[\],;:\"]+@[^\s@<>()\[\],;:\"]+\.\w{2,}"),
-    re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"),
-    re.compile(r"[0-9]{4}(?:[ ./-]?[0-9]{3,6}){2,4}"),
-    re.compile(r"\(?[0-9]{2,4}\)?[ /.-][0-9]{3,4}[ .-][0-9]{3,5}"),
+    (3, re.compile(r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ /.-][0-9]{3,4}[ .-][0-9]{3,5}")),
+    (2, re.compile(r"[0-9]{4}(?:[ ./-]?[0-9]{3,6}){2,4}")),
+    (3, re.compile(r"\(?[0-9]{2,4}\)?[ /.-][0-9]{3,4}[ .-][0-9]{3,5}")),
+    (0, re.compile(r"[^\s\0@<>()\[\],;:\"]+@[^\s\0@<>()\[\],;:\"]+\.\w{2,}")),
 )
 
 
+def tagged_regions(text: str, tagger: CharTagger) -> Iterator[tuple[int, int]]:
+    """Stretches of tagged characters, whatever their tags, with room for a prefix such as ``+1 (``."""
+    start, end = 0, -1
+    for a, _, b in tagged_spans(text, tagger):
+        if end >= 0 and a > end + 2:
+            yield max(0, start - 4), end + 2
+        if end < 0 or a > end + 2:
+            start = a
+        end = b
+    if end >= 0:
+        yield max(0, start - 4), end + 2
+
+
 def all_spans(text: str, tagger: CharTagger | None) -> tuple[list[Span], list[Span]]:
     """The accepted pattern spans, and those with the tagger's further ones."""
     base, failed = pattern_spans(text)
-    more = []
-    if tagger is not None:
-        taken = np.zeros(len(text) + 1, bool) if _SEED.search(text) else None
-        for start, _, end in base + failed if taken is not None else []:
-            if end - start > 3:  # shorter rejected matches are parts of other numbers
-                taken[start:end] = True
-        for start, kind, end in tagged_spans(text, tagger):
-            m = _MORE[kind].search(text, max(0, start - 2), min(len(text), end + 2))
-            if m is None or taken[m.start():m.end()].any():
-                continue
-            a, b = m.span()
-            around = (text[a - 1] if a else " ") + (text[b] if b < len(text) else " ")
-            digits = _digits(m.group())
-            if not any(c.isalnum() for c in around) and (kind != 2 or 14 <= len(digits) <= 19 and luhn(digits)) and (
-                    kind != 3 or 10 <= len(digits) <= 15):
-                more.append((a, kind, b))
-                taken[a:b] = True
+    if tagger is None or not _SEED.search(text):
+        return base, base
+    free, more = list(text), []
+    for a, kind, b in base + [(a, k, b) for a, k, b in failed if k == 1 or k == 2 and 14 <= len(_digits(text[a:b])) <= 19]:
+        free[a:b] = "\0" * (b - a)
+    for start, end in tagged_regions(text, tagger):
+        for kind, pattern in _MORE:
+            for m in pattern.finditer("".join(free[start:end])):
+                a, b, digits = start + m.start(), start + m.end(), len(_digits(m.group()))
+                if text[max(0, a - 1):a].isalnum() or text[b:b + 1].isalnum():
+                    continue
+                if kind == 0 or kind == 3 and 10 <= digits <= 15 or kind == 2 and 14 <= digits <= 19 and luhn(_digits(m.group())):
+                    more.append((a, kind, b))
+                    free[a:b] = "\0" * (b - a)
     return base, sorted(base + more)
 
 
-
 def _examples(text: str) -> Iterator[tuple[bytes, bytes]]:
     """Windows of ``text`` with their tags, in its own form and with plus signs taken out."""
     for body in (text, text.replace("+", "")) if "+" in text else (text,):

@@ -59,6 +59,22 @@ def test_patterns_find_what_a_plain_scan_finds():
     assert personal_data.pattern_spans(text)[0] == [(2, 2, 21), (40, 3, 57)]
 
 
+class DigitTagger:
+    """Tags every digit as part of a phone number."""
+
+    def decode(self, codes):
+        return np.where((codes > 16) & (codes < 27), 4, 0)
+
+
+def test_tagger_parts_numbers_that_stand_in_a_row():
+    # All numbers here are made up for the test.
+    text = "x +1 (555) 010-9999 4111111111111111 y +1 (555) 010-9998 10.1.2.3, 4111111111111112 on 2021-03-04"
+    base, spans = personal_data.all_spans(text, DigitTagger())
+    assert [(personal_data.KINDS[k], text[a:b]) for a, k, b in base] == [("ip", "10.1.2.3")]
+    assert [(personal_data.KINDS[k], text[a:b]) for a, k, b in spans] == [
+        ("phone", "+1 (555) 010-9999"), ("card", "4111111111111111"), ("phone", "+1 (555) 010-9998"), ("ip", "10.1.2.3")]
+
+
 def test_personal_data_in_odd_texts(spark):
     # All addresses and numbers here are made up for the test.
     rows = [(i, f"{prose(random.Random(i), 9)} mail{i}@example.org or +1 (555) 010-{1000 + i} ok") for i in range(80)]
