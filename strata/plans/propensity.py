@@ -1,7 +1,7 @@
 """Lead conversion propensity: learn from closed leads, score open ones.
 
 Features come only from each lead's earliest version, so nothing learned
-leaks from how the lead later progressed. A logistic regression over one-hot
+leaks from how the lead later progressed. A logistic regression over hashed
 categorical attributes and log company size is fitted with Spark ML; one
 eighth of the training leads (by a hash of the id) is held out to measure the
 area under the ROC curve; the regularization strength is chosen on a
@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
@@ -52,13 +52,10 @@ def first_versions(landing: DataFrame) -> DataFrame:
         employees.isNull().cast("double").alias("employees_missing"))
 
 
-def _feature_stages() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
-                        handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["log_employees", "employees_missing"],
-                          outputCol="features")
-    return Pipeline(stages=[*idx, enc, vec])
+def feature_hasher() -> FeatureHasher:
+    """Hashes the features to a fixed width, so no list of distinct free-text values is ever built."""
+    return FeatureHasher(inputCols=[*CATEGORICAL, "log_employees", "employees_missing"], outputCol="features",
+                         numFeatures=1 << 12)
 
 
 # Regularization strengths tried on a validation split of the training leads.
@@ -66,13 +63,13 @@ REG_PARAMS = [0.01, 0.1, 1.0]
 
 
 def _fit(train: DataFrame) -> PipelineModel:
-    """Fits the feature encoding once, then the regression with its strength chosen on a training split.
+    """Fits the regression on hashed features, with its strength chosen on a training split.
 
     Only the training leads are used: the regularization is picked on a
     validation split of them, so the held-out leads stay unseen.
     """
-    features = _feature_stages().fit(train)
-    vectors = features.transform(train).select("features", "label").cache()
+    hasher = feature_hasher()
+    vectors = hasher.transform(train).select("features", "label").cache()
     lr = LogisticRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0, maxIter=50)
     grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).build()
     search = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.75, seed=7, parallelism=3,
@@ -80,7 +77,7 @@ def _fit(train: DataFrame) -> PipelineModel:
                                                                           metricName="areaUnderROC"))
     best = search.fit(vectors).bestModel
     vectors.unpersist()
-    return PipelineModel(stages=[*features.stages, best])
+    return PipelineModel(stages=[hasher, best])
 
 
 def held_out(lead_id) -> F.Column:
