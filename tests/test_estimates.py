@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numbers import parse_revenue
 from strata.plans import estimates, propensity
-from strata.plans.staging import current_leads
+from strata.plans.staging import LANDING_COLUMNS, current_leads
 from strata.sources.tables import read_table
 from tests.conftest import assert_same_rows
 
@@ -142,6 +142,18 @@ def test_fuzzy_pairs_on_made_up_names(spark):
     assert got == {("L1", "L2"), ("L5", "L6")}
 
 
+def test_anomalies_flag_volume_and_duplicates(spark):
+    # Made-up loads on 40 Mondays: ten different rows each, but for one large load and one with repeated rows.
+    rows = [(f"{week}-{i % 5 if week == 7 else i}", 7 * week) for week in range(40) for i in range(100 if week == 20 else 10)]
+    loads = spark.createDataFrame(rows, "ID string, day int").withColumn(
+        "LOAD_DATETIME", F.date_add(F.lit("2024-01-01").cast("date"), F.col("day")).cast("timestamp"))
+    landing = loads.select(*(F.col(c) if c in loads.columns else F.lit(None).cast("string").alias(c) for c in LANDING_COLUMNS))
+    found = {str(r["load_date"]): r for r in estimates.volume_anomalies(landing).collect()}
+    assert len(found) == 40
+    assert {day for day, r in found.items() if r["is_anomaly"]} == {"2024-02-19", "2024-05-20"}
+    assert found["2024-02-19"]["duplicate_share"] == 0.5 and found["2024-02-19"]["rows_score"] == 0
+
+
 def test_propensity_scores_open_leads(spark):
     import os
 
