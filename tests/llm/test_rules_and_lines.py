@@ -57,6 +57,19 @@ def test_recurring_lines_go_also_with_variable_fields(spark):
             assert (r["doc_id"], r["text"]) in {(a, b) for a, b, _ in rows} and r["n_dropped"] == 0
 
 
+def own_text(i, lines=8):
+    return "\n".join(" ".join(f"{a}{b}{chr(97 + i % 26)}{chr(97 + i // 26)}" for a in "kmprt" for b in "aeo") + f" {chr(97 + k)}" for k in range(lines))
+
+
+def test_a_new_line_of_common_words_stays(spark):
+    seen = ["He looked at the moon and wept", "He looked at a door or smiled", "He looked at her bag and smiled"]
+    new = "He looked at the door and smiled"
+    rows = [(i, f"{seen[i % 3].replace('wept', f'wept{i}').replace('moon', f'moon{i}').replace('bag', f'bag{i}')}\n{own_text(i)}") for i in range(12)]
+    docs = spark.createDataFrame(rows + [(50, f"{new}\n{own_text(50)}")], "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark, docs).collect()}
+    assert out[50] == f"{new}\n{own_text(50)}"
+
+
 def test_copies_stay_whole_for_document_dedup(spark):
     docs = spark.createDataFrame([(i, PROSE) for i in range(5)], "doc_id long, text string")
     assert {r["text"] for r in line_templates.drop_recurring_lines(spark, docs).collect()} == {PROSE}
