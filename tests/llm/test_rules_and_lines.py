@@ -52,7 +52,7 @@ def test_recurring_lines_go_also_with_variable_fields(spark):
     assert len(out) == len(rows) + 1
     for r in out:
         if r["doc_id"] is not None and r["doc_id"] < 6:
-            assert r["text"] == own(r["doc_id"]) + "\nThe" and r["n_dropped"] == 1
+            assert r["text"] == own(r["doc_id"]) and r["n_dropped"] == 2
         else:
             assert (r["doc_id"], r["text"]) in {(a, b) for a, b, _ in rows} and r["n_dropped"] == 0
 
@@ -70,6 +70,18 @@ def test_a_new_line_of_common_words_stays(spark):
     assert out[50] == f"{new}\n{own_text(50)}"
 
 
+def test_templates_of_any_length_go(spark):
+    names = ["Ada", "Bo", "Cy", "Di", "Ed", "Flo"]
+    licence = [f"{a}{b}" for a in "bcdfghjklm" for b in "aeiouwxyzq"]
+    rows = []
+    for i, name in enumerate(names):
+        words = list(licence)
+        words[10], words[50], words[90] = name, name + "son", name + "ville"
+        rows.append((i, "\n".join(["Home", f"Sold by the {name}", f"Last seen here on day {i} at {i}:00", " ".join(words), own_text(i)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark, docs).collect()} == {i: own_text(i) for i in range(6)}
+
+
 def test_copies_stay_whole_for_document_dedup(spark):
     docs = spark.createDataFrame([(i, PROSE) for i in range(5)], "doc_id long, text string")
     assert {r["text"] for r in line_templates.drop_recurring_lines(spark, docs).collect()} == {PROSE}
