@@ -82,6 +82,15 @@ def test_templates_of_any_length_go(spark):
     assert {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark, docs).collect()} == {i: own_text(i) for i in range(6)}
 
 
+def test_shared_passages_go_from_short_documents_but_not_from_copies(spark):
+    passage = " ".join(f"{a}{b}" for a in "bcdfgh" for b in "aeiouwxyzq")
+    rows = [(i, f"{passage}\n{own_text(i, 1)}") for i in range(6)]
+    copies = [(20 + i, own_text(30, 8).replace(" a\n", f" {'pqrst'[i]}\n")) for i in range(5)]
+    docs = spark.createDataFrame(rows + copies, "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark, docs).collect()}
+    assert out == {i: own_text(i, 1) for i in range(6)} | dict(copies)
+
+
 def test_copies_stay_whole_for_document_dedup(spark):
     docs = spark.createDataFrame([(i, PROSE) for i in range(5)], "doc_id long, text string")
     assert {r["text"] for r in line_templates.drop_recurring_lines(spark, docs).collect()} == {PROSE}
