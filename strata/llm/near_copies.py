@@ -213,11 +213,11 @@ def near_copy_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each class of near copies: the one whose id names the class."""
+    """``docs`` with one document of each class of near copies: the one whose id names the class, once if its row is repeated."""
     chosen = near_copy_classes(docs, similarity).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy(
         F.col("class_id").alias("_class")).agg(F.min("node").alias("_node"))
     same = F.col("doc_id").eqNullSafe(F.col("_class")) & (F.md5(F.coalesce("text", F.lit(""))) == F.col("_node"))
-    return docs.join(chosen, same).drop("_class", "_node")
+    return docs.join(chosen, same).dropDuplicates(["_class"]).drop("_class", "_node")
 
 
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -129,6 +129,13 @@ def test_near_copies_share_a_class(spark):
     assert kept.columns == ["doc_id", "text", "class_id"] and kept.count() == len(texts) + 4
 
 
+def test_repeated_rows_leave_one_document(spark):
+    texts = [prose(random.Random(i), 40) for i in range(3)]
+    docs = spark.createDataFrame([(i, texts[i]) for i in range(3)] * 4 + [(None, None)] * 2, "doc_id long, text string")
+    kept = near_copies.one_of_each(docs).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept if r["text"]) == list(enumerate(texts)) and len(kept) == 4
+
+
 def test_alignment_equals_the_shared_ordered_shingles():
     a = [str(i) for i in range(100)]
     b = a[:50] + ["new"] + a[51:]
