@@ -6,7 +6,7 @@ of them rewritten to forms that the patterns miss (a phone number without its
 plus sign, say). The tagger reads overlapping windows around every digit and
 at-sign, since no kind does without one; each character takes its tag from the
 window in which it lies nearest the middle, and runs of a tag over the whole
-text become spans. A tagged span counts if it passes the kind's exact check and
+text become spans. A tagged span counts, in whatever form, if it passes the kind's exact check and
 touches nothing that the patterns have accepted, nor an address or a full card
 number that failed its check. A match of another length doesn't block: it may be several
 items in a row, such as a phone number and a card number, which the tagger tells apart.
@@ -107,7 +107,7 @@ def tagged_spans(text: str, tagger: CharTagger) -> list[Span]:
     return [(int(p[0]), int(t[0]) - 1, int(p[-1]) + 1) for p, t in zip(np.split(places, cut), np.split(tags, cut)) if len(p)]
 
 
-#: Forms of each kind that the tagger may add, the most clearly marked first; valid IP addresses are all exact matches.
+#: Forms that part tagged items standing in a row, the most clearly marked first.
 _MORE = (
     (3, re.compile(r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ /.-][0-9]{3,4}[ .-][0-9]{3,5}")),
     (2, re.compile(r"[0-9]{4}(?:[ ./-]?[0-9]{3,6}){2,4}")),
@@ -116,10 +116,10 @@ _MORE = (
 )
 
 
-def tagged_regions(text: str, tagger: CharTagger) -> Iterator[tuple[int, int]]:
+def tagged_regions(spans: list[Span]) -> Iterator[tuple[int, int]]:
     """Stretches of tagged characters, whatever their tags, with room for a prefix such as ``+1 (``."""
     start, end = 0, -1
-    for a, _, b in tagged_spans(text, tagger):
+    for a, _, b in spans:
         if end >= 0 and a > end + 2:
             yield max(0, start - 4), end + 2
         if end < 0 or a > end + 2:
@@ -129,6 +129,27 @@ def tagged_regions(text: str, tagger: CharTagger) -> Iterator[tuple[int, int]]:
         yield max(0, start - 4), end + 2
 
 
+def _holds(kind: int, found: str) -> bool:
+    """Whether ``found`` passes the exact check of its kind; valid IP addresses are all exact matches."""
+    digits = _digits(found)
+    return (kind == 0 and re.fullmatch(r"[^\s\0@]+@[^\s\0@]+\.\w{2,}", found) is not None or kind == 3 and 10 <= len(digits) <= 15
+            or kind == 2 and 14 <= len(digits) <= 19 and luhn(digits))
+
+
+def _trimmed(text: str, start: int, kind: int, end: int) -> Span:
+    """A tagged span from its first to its last character that can belong to it, with cut numbers made whole."""
+    first, last = ("+(0123456789", "0123456789") if kind > 1 else (_LOCAL, _LOCAL)
+    while start < end and text[start] not in first:
+        start += 1
+    while end > start and text[end - 1] not in last:
+        end -= 1
+    while start < end and kind > 1 and text[start - 1:start] in tuple("0123456789"):
+        start -= 1
+    while start < end and kind > 1 and text[end:end + 1] in tuple("0123456789"):
+        end += 1
+    return start, kind, end
+
+
 def all_spans(text: str, tagger: CharTagger | None) -> tuple[list[Span], list[Span]]:
     """The accepted pattern spans, and those with the tagger's further ones."""
     base, failed = pattern_spans(text)
@@ -137,15 +158,24 @@ def all_spans(text: str, tagger: CharTagger | None) -> tuple[list[Span], list[Sp
     free, more = list(text), []
     for a, kind, b in base + [(a, k, b) for a, k, b in failed if k == 1 or k == 2 and 14 <= len(_digits(text[a:b])) <= 19]:
         free[a:b] = "\0" * (b - a)
-    for start, end in tagged_regions(text, tagger):
-        for kind, pattern in _MORE:
-            for m in pattern.finditer("".join(free[start:end])):
-                a, b, digits = start + m.start(), start + m.end(), len(_digits(m.group()))
-                if text[max(0, a - 1):a].isalnum() or text[b:b + 1].isalnum():
-                    continue
-                if kind == 0 or kind == 3 and 10 <= digits <= 15 or kind == 2 and 14 <= digits <= 19 and luhn(_digits(m.group())):
-                    more.append((a, kind, b))
-                    free[a:b] = "\0" * (b - a)
+
+    def take(a: int, kind: int, b: int) -> None:
+        apart = not text[max(0, a - 1):a].isalnum() and not text[b:b + 1].isalnum()
+        if a < b and apart and "\0" not in free[a:b] and _holds(kind, text[a:b]):
+            more.append((a, kind, b))
+            free[a:b] = "\0" * (b - a)
+
+    spans = tagged_spans(text, tagger)
+    regions = list(tagged_regions(spans))
+    for forms in (_MORE[:1], None, _MORE[1:]):
+        if forms is None:
+            for span in spans:
+                take(*_trimmed(text, *span))
+            continue
+        for start, end in regions:
+            for kind, pattern in forms:
+                for m in pattern.finditer("".join(free[start:end])):
+                    take(start + m.start(), kind, start + m.end())
     return base, sorted(base + more)
 
 

@@ -75,6 +75,20 @@ def test_tagger_parts_numbers_that_stand_in_a_row():
         ("phone", "+1 (555) 010-9999"), ("card", "4111111111111111"), ("phone", "+1 (555) 010-9998"), ("ip", "10.1.2.3")]
 
 
+class NumberTagger:
+    """Tags everything but letters and commas as part of a phone number."""
+
+    def decode(self, codes):
+        return np.where((codes > 0) & (codes < 34) & (codes != 13), 4, 0)
+
+
+def test_tagged_numbers_count_in_any_form():
+    # All numbers here are made up for the test.
+    text = "call 15551234567, 49 170 1234567 or 1 (555) 010-9999 not 12 34"
+    assert [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.all_spans(text, NumberTagger())[1]] == [
+        ("phone", "15551234567"), ("phone", "49 170 1234567"), ("phone", "1 (555) 010-9999")]
+
+
 def test_personal_data_in_odd_texts(spark):
     # All addresses and numbers here are made up for the test.
     rows = [(i, f"{prose(random.Random(i), 9)} mail{i}@example.org or +1 (555) 010-{1000 + i} ok") for i in range(80)]
