@@ -72,6 +72,10 @@ class SplitTree:
     def dims(self) -> int:
         return self.points[0].shape[2]
 
+    @property
+    def ways(self) -> int:
+        return self.points[0].shape[1]
+
     def _rest(self, squares: np.ndarray) -> np.ndarray:
         """The component that brings vectors of these squared lengths to the longest one's length."""
         return np.sqrt(np.maximum(self.longest - squares, 0))
@@ -87,8 +91,8 @@ class SplitTree:
         nodes = np.zeros(len(x), np.int64)
         for level in range(len(self.points)):
             found = [self.distances(level, nodes[i:i + 4096], x[i:i + 4096], squares[i:i + 4096]) for i in range(0, len(x), 4096)]
-            away = np.concatenate(found) if found else np.zeros((0, WAYS))
-            nodes = nodes * WAYS + away.argmin(1)
+            away = np.concatenate(found) if found else np.zeros((0, self.ways))
+            nodes = nodes * self.ways + away.argmin(1)
             yield level, nodes, away
 
     def open_leaves(self, asks: np.ndarray, squares: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -97,13 +101,13 @@ class SplitTree:
         least, most = np.zeros((len(asks), 1)), np.full((len(asks), 1), np.inf)
         for points, near, far in zip(self.points, self.near, self.far):
             away = np.sqrt(np.maximum((self.longest + squares)[:, None, None] - 2 * np.einsum("qd,nwd->qnw", asks, points), 0))
-            inner, outer = np.full((*away.shape[:2], WAYS), 0.0), np.full((*away.shape[:2], WAYS), np.inf)
-            for point in range(WAYS):
+            inner, outer = np.full((*away.shape[:2], self.ways), 0.0), np.full((*away.shape[:2], self.ways), np.inf)
+            for point in range(self.ways):
                 own = away[:, :, point, None]
                 inner = np.maximum(inner, np.maximum(own - far[None, :, :, point], near[None, :, :, point] - own))
                 outer = np.minimum(outer, own + far[None, :, :, point])
-            least = np.maximum(np.repeat(least, WAYS, 1), inner.reshape(len(asks), -1))
-            most = np.minimum(np.repeat(most, WAYS, 1), outer.reshape(len(asks), -1))
+            least = np.maximum(np.repeat(least, self.ways, 1), inner.reshape(len(asks), -1))
+            most = np.minimum(np.repeat(most, self.ways, 1), outer.reshape(len(asks), -1))
         ring = lambda score: np.sqrt(np.maximum((self.longest + squares)[:, None] - 2 * score, 0))
         first, last = ring(high), ring(low)
         out = np.zeros(least.shape, bool)
@@ -173,12 +177,12 @@ class WindowSearch:
 
     def _measure(self) -> None:
         """Fill the tree's ranges from all rows and deal its leaves to tiles."""
-        tree, levels = self.tree, len(self.tree.points)
-        cells = [WAYS ** (level + 1) for level in range(levels)]
+        tree, levels, ways = self.tree, len(self.tree.points), self.tree.ways
+        cells = [ways ** (level + 1) for level in range(levels)]
 
         def ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            near = [np.full((n, WAYS), np.inf) for n in cells]
-            far, counts = [np.full((n, WAYS), -np.inf) for n in cells], [np.zeros(n, np.int64) for n in cells]
+            near = [np.full((n, ways), np.inf) for n in cells]
+            far, counts = [np.full((n, ways), -np.inf) for n in cells], [np.zeros(n, np.int64) for n in cells]
             for b in batches:
                 for level, child, away in tree.descend(matrix(b["v"], tree.dims), b["square"].to_numpy()):
                     np.minimum.at(near[level], child, away)
@@ -187,18 +191,18 @@ class WindowSearch:
             for level in range(levels):
                 used = np.nonzero(counts[level])[0]
                 yield pd.DataFrame({
-                    "level": level, "cell": np.repeat(used, WAYS), "point": np.tile(np.arange(WAYS), len(used)),
-                    "near": near[level][used].ravel(), "far": far[level][used].ravel(), "n": np.repeat(counts[level][used], WAYS)})
+                    "level": level, "cell": np.repeat(used, ways), "point": np.tile(np.arange(ways), len(used)),
+                    "near": near[level][used].ravel(), "far": far[level][used].ravel(), "n": np.repeat(counts[level][used], ways)})
 
         measured = self.rows.mapInPandas(ranges, "level int, cell int, point int, near double, far double, n bigint").groupBy(
             "level", "cell", "point").agg(F.min("near"), F.max("far"), F.sum("n")).collect()
-        tree.near, tree.far = [np.full((n, WAYS), np.inf) for n in cells], [np.full((n, WAYS), -np.inf) for n in cells]
+        tree.near, tree.far = [np.full((n, ways), np.inf) for n in cells], [np.full((n, ways), -np.inf) for n in cells]
         sizes = np.zeros(cells[-1], np.int64)
         for level, cell, point, near, far, n in measured:
             tree.near[level][cell, point], tree.far[level][cell, point] = near, far
             if level == levels - 1:
                 sizes[cell] = n
-        tree.near, tree.far = ([a.reshape(-1, WAYS, WAYS) for a in side] for side in (tree.near, tree.far))
+        tree.near, tree.far = ([a.reshape(-1, ways, ways) for a in side] for side in (tree.near, tree.far))
         self.parts = np.maximum(1, -(-sizes // TILE))
         self.first = np.zeros(len(sizes), np.int64)
         tile, filled = 0, 0
