@@ -15,6 +15,11 @@ def _condition(on: str | Column) -> Column:
     return F.expr(on) if isinstance(on, str) else on
 
 
+def same_key(left: Column, right: Column, null_equal: bool = False) -> Column:
+    """Equality of keys; with ``null_equal`` NULL is a key equal to itself, else it matches nothing."""
+    return left.eqNullSafe(right) if null_equal else left == right
+
+
 def join_kind(how: str) -> str:
     """Normalizes a join-type spelling to ``inner`` or ``left``; others raise."""
     h = (how or "").strip().lower()
@@ -69,7 +74,7 @@ def overlay(df: DataFrame, existing: DataFrame, key: str, columns: Sequence[str]
     return joined.select(*rest, *over)
 
 
-def prior_version(df: DataFrame, target: DataFrame | None, key: str, zone: str) -> DataFrame:
+def prior_version(df: DataFrame, target: DataFrame | None, key: str, zone: str, null_equal: bool = False) -> DataFrame:
     """Left-joins the target's created batch, created time and version on the key.
 
     Adds ``__prev_created_batch_id``, ``__prev_created_date_time``,
@@ -91,7 +96,7 @@ def prior_version(df: DataFrame, target: DataFrame | None, key: str, zone: str)
         F.col(f"{zone}_record_version").cast("bigint").alias("__prev_record_version"),
         F.lit(True).alias("__in_target"),
     )
-    joined = df.join(prev, df[key] == prev["__prev_key"], "left").drop("__prev_key")
+    joined = df.join(prev, same_key(df[key], prev["__prev_key"], null_equal), "left").drop("__prev_key")
     return joined.withColumn("__in_target", F.coalesce("__in_target", F.lit(False)))
 
 

@@ -140,14 +140,15 @@ def _contract(spec: ModelSpec) -> list[tuple[str, str | None]]:
 
 
 def build_model(spec: ModelSpec, inputs: Mapping[str, DataFrame], target: DataFrame | None, run: Run,
-                tag: str | None = "change_type") -> DataFrame:
+                tag: str | None = "change_type", null_equal: bool = False) -> DataFrame:
     """Builds a model from its spec: branches, union, key, audit, contract and tag.
 
     ``sanitized`` generates the surrogate key from the system name and record
     id and ignores merge rules; ``conformed`` applies merge rules inside each
     branch before the union; any other zone maps columns and takes its key
     from a mapped column. ``target`` is the model's previous output, read once
-    by the caller, or None on the first run.
+    by the caller, or None on the first run. With ``null_equal`` a NULL key
+    finds the target's row with a NULL key.
     """
     zone = spec.zone.strip().lower()
     if zone == "conformed":
@@ -162,12 +163,26 @@ def build_model(spec: ModelSpec, inputs: Mapping[str, DataFrame], target: DataFr
         contract = [(spec.key, None)] + [c for c in contract if c[0] != spec.key]
     elif spec.key not in combined.columns:
         raise ValueError(f"model key {spec.key!r} must be a mapped column outside the sanitized zone")
-    audited = audit_columns(combined, target, spec.key, spec.zone, run, tag=tag)
+    audited = audit_columns(combined, target, spec.key, spec.zone, run, tag=tag, null_equal=null_equal)
     audit = [(n, None) for n in audit_names(spec.zone)]
     tail = [(tag, None)] if tag else []
     return apply_contract(audited, contract + audit + tail)
 
 
+def newer_groups(upstream: DataFrame, group: str | Column, watermark: str, mark) -> DataFrame:
+    """All rows of the groups in which some row is newer than ``mark`` (None: all rows).
+
+    A stored aggregate stays right if only these groups are merged anew, each from
+    all of its rows. NULL is a group like any other; a NULL time is never newer. The
+    groups are found from two columns, and Spark broadcasts them while they are few.
+    """
+    if mark is None:
+        return upstream
+    newer = upstream.where(F.col(watermark) > F.lit(mark).cast("timestamp_ntz"))
+    touched = newer.select(_expr(group).alias("__group")).distinct()
+    return upstream.join(touched, _expr(group).eqNullSafe(F.col("__group")), "left_semi")
+
+
 def incremental_model(
     upstream: DataFrame,
     target: DataFrame | None,

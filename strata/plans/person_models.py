@@ -18,9 +18,11 @@ from strata.operators.survivorship import Tier
 from strata.operators.windows import latest_per_key
 from strata.plans import oracle
 from strata.plans.common import DEFAULT_RUN, inputs, job_store
-from strata.plans.models import build_model
+from strata.plans.models import build_model, newer_groups
 from strata.plans.spec import Branch, ColumnSpec, Lookup, ModelSpec
 from strata.plans.staging import stage_leads, version_order
+from strata.sources.buckets import BucketTable, MergeCounts
+from strata.sources.store import TableStore
 from strata.sources.tables import named_inputs
 
 # --- sanitized --------------------------------------------------------------
@@ -92,15 +94,23 @@ def lead_sanitized_build(spark: SparkSession, root: str) -> DataFrame:
     return job_store(spark, "sanitized_lead").write("sanitized_lead", out)
 
 
+#: The first of two runs, and which extract rows had arrived by then.
+FIRST_RUN = Run("run-20240701", dt.datetime(2024, 7, 1))
+
+
+def arrived_before_first_run(landing: DataFrame, prospects: DataFrame, web: DataFrame) -> tuple[DataFrame, ...]:
+    """The extract rows that were there when the first run started."""
+    cut = FIRST_RUN.ts()
+    return (landing.where(F.col("LOAD_DATETIME") < cut), prospects.where(F.col("synced_at") < cut),
+            web.where(F.col("received_at") < cut))
+
+
 def lead_sanitized_two_runs(spark: SparkSession, root: str) -> DataFrame:
     """Two runs of the sanitized model: mid-2024 extracts, then full extracts against the first output."""
     landing, prospects, web, users = inputs(spark, root, "lead_landing", "prospect_landing",
                                             "web_form_submissions", "crm_users")
-    cut = F.lit("2024-07-01 00:00:00").cast("timestamp_ntz")
     store = job_store(spark, "sanitized_lead_two_runs")
-    first = sanitized_leads(landing.where(F.col("LOAD_DATETIME") < cut), prospects.where(F.col("synced_at") < cut),
-                            web.where(F.col("received_at") < cut), users,
-                            run=Run("run-20240701", dt.datetime(2024, 7, 1)))
+    first = sanitized_leads(*arrived_before_first_run(landing, prospects, web), users, run=FIRST_RUN)
     target = store.write("sanitized_lead", first.drop("change_type"))
     second = sanitized_leads(landing, prospects, web, users, target=target, run=DEFAULT_RUN)
     return second
@@ -212,16 +222,48 @@ def conformed_person_two_runs(spark: SparkSession, root: str) -> DataFrame:
     """
     landing, prospects, web, users = inputs(spark, root, "lead_landing", "prospect_landing",
                                             "web_form_submissions", "crm_users")
-    cut = F.lit("2024-07-01 00:00:00").cast("timestamp_ntz")
     store = job_store(spark, "conformed_person_two_runs")
-    first_run = Run("run-20240701", dt.datetime(2024, 7, 1))
-    early = sanitized_leads(landing.where(F.col("LOAD_DATETIME") < cut), prospects.where(F.col("synced_at") < cut),
-                            web.where(F.col("received_at") < cut), users, run=first_run)
-    target = store.write("conformed_person", conformed_persons(early, run=first_run).drop("change_type"))
+    early = sanitized_leads(*arrived_before_first_run(landing, prospects, web), users, run=FIRST_RUN)
+    target = store.write("conformed_person", conformed_persons(early, run=FIRST_RUN).drop("change_type"))
     full = sanitized_leads(landing, prospects, web, users)
     return conformed_persons(full, target=target, run=DEFAULT_RUN)
 
 
+def merge_newer_persons(sanitized: DataFrame, persons: BucketTable, run: Run) -> MergeCounts:
+    """Merges anew the people with sanitized records newer than the stored table, and stores only those.
+
+    A person is merged from all of their records, older ones included, so the row
+    equals that of a full build. The stored table is read once, for the mark, the
+    audit columns and the merge. Calling it again changes nothing: the same run is
+    recognized, and a later one finds no newer record.
+    """
+    target = persons.read()
+    mark = None if target is None else target.agg(F.max("last_seen_at")).first()[0]
+    email = CONFORMED_PERSON_SPEC.columns[0].sources["all"].replace("sanitized.", "")
+    newer = newer_groups(sanitized, email, "record_updated_at", mark)
+    rows = build_model(CONFORMED_PERSON_SPEC, {"sanitized": newer.alias("sanitized")}, target, run, null_equal=True)
+    return persons.merge(rows, run.batch_id)
+
+
+def lead_conformed_from_sanitized_incremental(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Loads new sanitized records into the stored conformed person table.
+
+    The table is first built from the extracts of the first run. ``folder`` is where
+    the tables lie; given that of a stopped call, the job goes on from there.
+    """
+    landing, prospects, web, users = inputs(spark, root, "lead_landing", "prospect_landing",
+                                            "web_form_submissions", "crm_users")
+    store = TableStore(spark, folder) if folder else job_store(spark, "conformed_person_incremental")
+    persons = BucketTable(store, "conformed_person", ["email_key"], null_equal=True)
+    if not persons.finished(FIRST_RUN.batch_id):
+        early = sanitized_leads(*arrived_before_first_run(landing, prospects, web), users, run=FIRST_RUN)
+        persons.merge(conformed_persons(early, run=FIRST_RUN), FIRST_RUN.batch_id)
+    if not persons.finished(DEFAULT_RUN.batch_id):
+        sanitized = store.write("sanitized_lead", sanitized_leads(landing, prospects, web, users))
+        merge_newer_persons(sanitized, persons, DEFAULT_RUN)
+    return persons.read()
+
+
 def _tiered(col: str, systems=("sfdc", "mkt", "web")) -> str:
     parts = [f"max({col}) FILTER (WHERE source_system_name = '{s}')" for s in systems]
     return f"coalesce({', '.join(parts)})" if len(parts) > 1 else parts[0]
@@ -318,3 +360,30 @@ SELECT lower(trim(m.email)) AS email_key,
        CASE WHEN bool_or(f.k IS NOT NULL) THEN 'U' ELSE 'I' END AS change_type
 FROM mapped m LEFT JOIN first_keys f ON f.k = lower(trim(m.email))
 GROUP BY 1"""
+
+
+def _persons_sql(mapped: str) -> str:
+    return f"""SELECT lower(trim(email)) AS email_key,
+       {_tiered('first_name')} AS first_name, {_tiered('last_name')} AS last_name,
+       {_tiered('company')} AS company, {_tiered('country')} AS country,
+       {_tiered('annual_revenue_text')} AS annual_revenue_text,
+       {_tiered('lead_status', ('sfdc',))} AS lead_status, {_tiered('owner_id', ('sfdc',))} AS owner_id,
+       max(crm_lead_id) AS crm_lead_id, min(record_updated_at) AS first_seen_at, max(record_updated_at) AS last_seen_at
+FROM {mapped} GROUP BY 1"""
+
+
+LEAD_CONFORMED_FROM_SANITIZED_INCREMENTAL_SQL = (
+    "WITH" + _sanitized_sql("2024-07-01 00:00:00", "_first") + "," + _sanitized_sql(None) + f""",
+target AS ({_persons_sql("mapped_first")}),
+built AS ({_persons_sql("mapped")}),
+batch AS (SELECT b.*, EXISTS (SELECT 1 FROM target t WHERE t.email_key IS NOT DISTINCT FROM b.email_key) AS known
+          FROM built b WHERE last_seen_at > (SELECT max(last_seen_at) FROM target))
+SELECT t.*, 'run-20240701' AS conformed_created_batch_id, TIMESTAMP '2024-07-01 00:00:00' AS conformed_created_date_time,
+       'run-20240701' AS conformed_updated_batch_id, TIMESTAMP '2024-07-01 00:00:00' AS conformed_updated_date_time,
+       CAST(1 AS BIGINT) AS conformed_record_version
+FROM target t WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE t.email_key IS NOT DISTINCT FROM b.email_key)
+UNION ALL
+SELECT b.* EXCLUDE (known), CASE WHEN known THEN 'run-20240701' ELSE 'run-20250101' END,
+       CASE WHEN known THEN TIMESTAMP '2024-07-01 00:00:00' ELSE TIMESTAMP '2025-01-01 00:00:00' END,
+       'run-20250101', TIMESTAMP '2025-01-01 00:00:00', CASE WHEN known THEN 2 ELSE 1 END
+FROM batch b""")
