@@ -181,9 +181,9 @@ graph AS (SELECT r.record_key, r.source_system_name, c.cluster_id,
 
 
 def _graph_sql() -> str:
-    from strata.plans.person_models import _sanitized_sql
+    from strata.plans.person_models import sanitized_rows_sql
 
-    return "WITH RECURSIVE" + _sanitized_sql(None) + _GRAPH_CTE
+    return "WITH RECURSIVE" + sanitized_rows_sql(None) + _GRAPH_CTE
 
 
 LEAD_IDENTITY_GRAPH_SQL = _graph_sql() + "\nSELECT * FROM graph"

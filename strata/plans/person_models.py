@@ -132,7 +132,7 @@ _SANITIZED_SELECT = """
   FROM web"""
 
 
-def _sanitized_sql(cut: str | None, suffix: str = "") -> str:
+def sanitized_rows_sql(cut: str | None, suffix: str = "") -> str:
     lw = f"WHERE LOAD_DATETIME < TIMESTAMP '{cut}'" if cut else ""
     pw = f"WHERE synced_at < TIMESTAMP '{cut}'" if cut else ""
     ww = f"WHERE received_at < TIMESTAMP '{cut}'" if cut else ""
@@ -149,7 +149,7 @@ def _sanitized_sql(cut: str | None, suffix: str = "") -> str:
   mapped{suffix} AS ({select})"""
 
 
-LEAD_SANITIZED_BUILD_SQL = "WITH" + _sanitized_sql(None) + """
+LEAD_SANITIZED_BUILD_SQL = "WITH" + sanitized_rows_sql(None) + """
 SELECT md5(source_system_name || '-' || coalesce(source_system_record_id, '<null>')) AS sanitized_lead_row_id, *,
        'run-20250101' AS sanitized_created_batch_id, TIMESTAMP '2025-01-01 00:00:00' AS sanitized_created_date_time,
        'run-20250101' AS sanitized_updated_batch_id, TIMESTAMP '2025-01-01 00:00:00' AS sanitized_updated_date_time,
@@ -157,7 +157,7 @@ SELECT md5(source_system_name || '-' || coalesce(source_system_record_id, '<null
 FROM mapped"""
 
 
-LEAD_SANITIZED_TWO_RUNS_SQL = "WITH" + _sanitized_sql("2024-07-01 00:00:00", "_first") + "," + _sanitized_sql(None) + """,
+LEAD_SANITIZED_TWO_RUNS_SQL = "WITH" + sanitized_rows_sql("2024-07-01 00:00:00", "_first") + "," + sanitized_rows_sql(None) + """,
 first_keys AS (SELECT DISTINCT md5(source_system_name || '-' || coalesce(source_system_record_id, '<null>')) AS k
                FROM mapped_first)
 SELECT md5(m.source_system_name || '-' || coalesce(m.source_system_record_id, '<null>')) AS sanitized_lead_row_id, m.*,
@@ -269,7 +269,7 @@ def _tiered(col: str, systems=("sfdc", "mkt", "web")) -> str:
     return f"coalesce({', '.join(parts)})" if len(parts) > 1 else parts[0]
 
 
-LEAD_CONFORMED_BUILD_SQL = "WITH" + _sanitized_sql(None) + f"""
+LEAD_CONFORMED_BUILD_SQL = "WITH" + sanitized_rows_sql(None) + f"""
 SELECT lower(trim(email)) AS email_key,
        {_tiered('first_name')} AS first_name, {_tiered('last_name')} AS last_name,
        {_tiered('company')} AS company, {_tiered('country')} AS country,
@@ -337,7 +337,7 @@ LEFT JOIN crm_users c ON c.user_id = l.CREATEDBYID LEFT JOIN country_lookup k ON
 WHERE l.ID IS NOT NULL"""
 
 
-CONFORMED_PERSON_TWO_RUNS_SQL = "WITH" + _sanitized_sql("2024-07-01 00:00:00", "_first") + "," + _sanitized_sql(None) + """,
+CONFORMED_PERSON_TWO_RUNS_SQL = "WITH" + sanitized_rows_sql("2024-07-01 00:00:00", "_first") + "," + sanitized_rows_sql(None) + """,
 first_keys AS (SELECT DISTINCT lower(trim(email)) AS k FROM mapped_first)
 SELECT lower(trim(m.email)) AS email_key,
        """ + _tiered("m.first_name").replace("source_system_name", "m.source_system_name") + """ AS first_name,
@@ -362,7 +362,7 @@ FROM mapped m LEFT JOIN first_keys f ON f.k = lower(trim(m.email))
 GROUP BY 1"""
 
 
-def _persons_sql(mapped: str) -> str:
+def person_rows_sql(mapped: str) -> str:
     return f"""SELECT lower(trim(email)) AS email_key,
        {_tiered('first_name')} AS first_name, {_tiered('last_name')} AS last_name,
        {_tiered('company')} AS company, {_tiered('country')} AS country,
@@ -373,9 +373,9 @@ FROM {mapped} GROUP BY 1"""
 
 
 LEAD_CONFORMED_FROM_SANITIZED_INCREMENTAL_SQL = (
-    "WITH" + _sanitized_sql("2024-07-01 00:00:00", "_first") + "," + _sanitized_sql(None) + f""",
-target AS ({_persons_sql("mapped_first")}),
-built AS ({_persons_sql("mapped")}),
+    "WITH" + sanitized_rows_sql("2024-07-01 00:00:00", "_first") + "," + sanitized_rows_sql(None) + f""",
+target AS ({person_rows_sql("mapped_first")}),
+built AS ({person_rows_sql("mapped")}),
 batch AS (SELECT b.*, EXISTS (SELECT 1 FROM target t WHERE t.email_key IS NOT DISTINCT FROM b.email_key) AS known
           FROM built b WHERE last_seen_at > (SELECT max(last_seen_at) FROM target))
 SELECT t.*, 'run-20240701' AS conformed_created_batch_id, TIMESTAMP '2024-07-01 00:00:00' AS conformed_created_date_time,
