@@ -8,6 +8,8 @@ versions are kept, never filtered.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,16 +48,19 @@ def staging_model(
     nulls_first: bool = False,
     missing: str = "error",
     settle_ties: bool = False,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
     """Select, stamp lineage, keep the latest version per key (with ``rnk`` = 1).
 
     ``settle_ties`` picks the same row among versions tied on both times on
     every run (see :func:`version_order`); it is meant for jobs that write the
-    whole staging table.
+    whole staging table. Where the extract has columns that tell such versions
+    apart, ``then_by`` names them and the greatest values win.
     """
     selected = select_columns(landing, columns, missing=missing)
     stamped = stamp_lineage(selected, system, table, key, updated)
     order = version_order(updated, loaded, columns if settle_ties else None, nulls_first)
+    order[2:2] = [F.col(c).desc_nulls_last() for c in then_by]
     return latest_per_key(stamped, [key], order)
 
 

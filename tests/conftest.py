@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "lead_landing", "prospect_landing", "web_form_submissions", "lead_corrections",
-    "lead_target_snapshot", "crm_users", "country_lookup",
+    "lead_target_snapshot", "lead_landing_full", "crm_users", "country_lookup",
 ]
 
 
