@@ -59,6 +59,10 @@ class TableStore:
         """Whether version ``version`` of ``name`` is committed."""
         return version in self._committed(name)
 
+    def latest(self, name: str) -> int:
+        """The number of the newest committed version, or 0."""
+        return max(self._committed(name), default=0)
+
     def read_version(self, name: str, version: int) -> DataFrame | None:
         """A given committed version, or None if it is not committed."""
         where = self._committed(name).get(version)
