@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType
 
 _INNER = {"join", "inner", "inner join"}
 _LEFT = {"left", "left join", "left outer join", "left_outer", "leftouter"}
@@ -44,11 +46,52 @@ def left_lookup(df: DataFrame, lookup: DataFrame, on: str | Column) -> DataFrame
     return df.join(lookup, _condition(on), "left")
 
 
+def _number(df: DataFrame, e: str | Column) -> Column:
+    """A number, date or timestamp as a double that keeps its order; times count in microseconds."""
+    value = _condition(e)
+    kind = df.select(value).schema[0].dataType
+    if isinstance(kind, NumericType):
+        return value.cast("double")
+    days = F.datediff(value, F.lit("1970-01-01").cast("date"))
+    if isinstance(kind, DateType):
+        return days.cast("double") * 86_400_000_000
+    seconds = F.hour(value) * 3600 + F.minute(value) * 60 + F.extract(F.lit("SECOND"), value)
+    return days.cast("double") * 86_400_000_000 + F.round(seconds.cast("double") * 1_000_000)
+
+
+def range_lookup(df: DataFrame, lookup: DataFrame, value: str | Column, low: str | Column, high: str | Column,
+                 on: str | Column | None = None, how: str = "left", bins: int = 1024) -> DataFrame:
+    """Joins each row to the lookup rows whose range from ``low`` to ``high`` holds its ``value``, both ends included.
+
+    A join on a range alone would compare all rows with all ranges. Here both sides are
+    dealt to bins of about equal numbers of values: a value to one, a range to all that
+    it covers. So ranges meet only rows near them, and a wide range is copied about as
+    often as its matches need. A NULL end is open; a NULL value or NaN matches nothing.
+    ``on`` may narrow the match further. Dates, times and numbers all work, if the three
+    are of one kind.
+    """
+    kind, at = join_kind(how), _number(df, value)
+    edges = df.select(at.alias("v")).where("v IS NOT NULL AND NOT isnan(v)").agg(
+        F.percentile_approx("v", [i / bins for i in range(1, bins)], 10 * bins)).first()[0] or []
+    splits = [float("-inf"), *sorted(set(edges or [0.0])), float("inf")]
+    dealt = lambda rows, column, out: (Bucketizer(splits=splits, inputCol=column, outputCol=out, handleInvalid="keep")
+                                       .transform(rows).drop(column))
+    ends = lookup.withColumns({"__from": F.coalesce(_number(lookup, low), F.lit(float("-inf"))),
+                               "__to": F.coalesce(_number(lookup, high), F.lit(float("inf")))}).where(F.col("__from") <= F.col("__to"))
+    ranges = dealt(dealt(ends, "__from", "__first"), "__to", "__last")
+    covered = ranges.withColumn("__covered", F.explode(F.sequence(F.col("__first").cast("int"), F.col("__last").cast("int"))))
+    rows = dealt(df.withColumn("__at", F.when(~F.isnan(at), at)), "__at", "__bin")
+    v, lo, hi = _condition(value), _condition(low), _condition(high)
+    inside = (F.col("__bin") == F.col("__covered")) & (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
+    return rows.join(covered, inside if on is None else inside & _condition(on), kind).drop(
+        "__bin", "__first", "__last", "__covered")
+
+
 def lookup_chain(df: DataFrame, inputs: Mapping[str, DataFrame], lookups: Sequence) -> DataFrame:
     """Applies lookups in order; one input may play several roles under different aliases.
 
     Each lookup names its shared input, its role alias, a condition over the
-    aliases and a join type.
+    aliases and a join type. One with ``within`` is a :func:`range_lookup`.
     """
     out = df
     for lk in lookups:
@@ -57,6 +100,9 @@ def lookup_chain(df: DataFrame, inputs: Mapping[str, DataFrame], lookups: Sequen
             raise KeyError(f"lookup input {lk.input!r} is not bound")
         role = source.alias(lk.alias)
         kind = join_kind(lk.how)
+        if lk.within:
+            out = range_lookup(out, role, *lk.within, on=lk.on, how=kind)
+            continue
         out = inner_lookup(out, role, lk.on) if kind == "inner" else left_lookup(out, role, lk.on)
     return out
 

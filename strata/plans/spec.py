@@ -17,12 +17,18 @@ from strata.operators.survivorship import Tier
 
 @dataclass(frozen=True)
 class Lookup:
-    """One join of a branch: shared input, role alias, condition and type (JOIN or LEFT JOIN)."""
+    """One join of a branch: shared input, role alias, condition and type (JOIN or LEFT JOIN).
+
+    ``within`` gives a value and the two ends of the range that must hold it, as
+    expressions over the aliases; ``on`` may then be None. Use it where the condition
+    has no equality, so that rows and ranges meet by value instead of all with all.
+    """
 
     input: str
     alias: str
-    on: str | Column
+    on: str | Column | None
     how: str = "left"
+    within: tuple[str, str, str] | None = None
 
 
 @dataclass(frozen=True)

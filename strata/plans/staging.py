@@ -84,6 +84,11 @@ def current_leads(landing: DataFrame, include_deleted: bool = True) -> DataFrame
     return staged
 
 
+def newest_staged(rows: DataFrame) -> DataFrame:
+    """One staged row per ID out of several, by the staging rule."""
+    return latest_per_key(rows.drop("rnk"), ["ID"], version_order("SFK_RECORD_UPDATE_DT", "LOAD_DATETIME", LANDING_COLUMNS))
+
+
 def merge_staging(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Merges new extract rows into a stored staging table by the staging rule.
 
@@ -91,13 +96,11 @@ def merge_staging(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     through untouched (anti-join), and for touched IDs the stored row competes
     with the new versions, so an older late version never replaces a newer one.
     """
-    fresh = stage_leads(new_rows, settle_ties=True).drop("rnk")
+    fresh = stage_leads(new_rows, settle_ties=True)
     touched = fresh.select("ID").distinct()
     keep = stored.join(touched, stored["ID"].eqNullSafe(touched["ID"]), "left_anti")
-    compete = stored.join(touched, stored["ID"].eqNullSafe(touched["ID"]), "left_semi").drop("rnk")
-    ranked = latest_per_key(compete.unionByName(fresh), ["ID"],
-                            version_order("SFK_RECORD_UPDATE_DT", "LOAD_DATETIME", LANDING_COLUMNS))
-    return keep.unionByName(ranked)
+    compete = stored.join(touched, stored["ID"].eqNullSafe(touched["ID"]), "left_semi")
+    return keep.unionByName(newest_staged(compete.unionByName(fresh)))
 
 
 def lead_staging_build(spark: SparkSession, root: str) -> DataFrame:

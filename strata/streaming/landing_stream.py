@@ -2,9 +2,11 @@
 
 Extract files are read in load order. Each micro-batch is merged into the
 stored staging table by the staging rule (per ID the newest update time,
-NULLs last, then the newest load time; stored and new rows compete), touching
-only the IDs in the batch, and written as the table version numbered by the
-batch, so a replayed batch is skipped.
+NULLs last, then the newest load time; stored and new rows compete). Only the
+buckets that hold the batch's IDs are written, and a replayed batch is skipped.
+
+``folder`` holds a job's tables and progress. A call with the folder of an
+earlier one goes on where that stopped; without it the job starts anew.
 """
 
 from __future__ import annotations
@@ -13,74 +15,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import oracle
-from strata.plans.staging import merge_staging, stage_leads
+from strata.plans.staging import newest_staged, stage_leads
 from strata.session import run_dir
+from strata.sources.buckets import BucketTable
 from strata.sources.store import TableStore
 from strata.sources.tables import read_table
-from strata.streaming.sources import run_to_end, stream_table, versioned_batch
+from strata.streaming.sources import folded_batch, rows_of_keys, run_to_end, stream_table
 
 
-def merge_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Merges one micro-batch of extract rows into the stored staging table."""
-    versioned_batch(store, "lead_staging", batch_id,
-                    lambda prev: stage_leads(batch, settle_ties=True) if prev is None else merge_staging(prev, batch))
+def _staging(store: TableStore) -> BucketTable:
+    return BucketTable(store, "lead_staging", ["ID"], null_equal=True)
 
 
-def _empty_staging(spark: SparkSession, root: str) -> DataFrame:
-    return stage_leads(read_table(spark, root, "lead_landing").limit(0))
+def merge_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    """Merges one micro-batch of extract rows into the stored staging table."""
+    folded_batch(_staging(store), batch_id, stage_leads(batch, settle_ties=True), newest_staged)
 
 
-def landing_stream_staging(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def landing_stream_staging(spark: SparkSession, root: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Keeps the lead staging table current from extract files as they land."""
-    base = run_dir(spark, "landing_stream_staging")
+    base = folder or run_dir(spark, "landing_stream_staging")
     store = TableStore(spark, f"{base}/tables")
     writer = stream_table(spark, root, "lead_landing", max_files).writeStream.foreachBatch(
         lambda b, i: merge_batch(store, b, i))
     run_to_end(writer, f"{base}/checkpoints/staging")
-    return store.read("lead_staging") or _empty_staging(spark, root)
+    staged = _staging(store).read()
+    return stage_leads(read_table(spark, root, "lead_landing").limit(0)) if staged is None else staged
 
 
-def _status(df: DataFrame) -> F.Column:
-    return F.coalesce(df["STATUS"], F.lit("unknown"))
+def _counted(rows: DataFrame, leads: int) -> DataFrame:
+    return rows.where("ID IS NOT NULL").select(F.coalesce("STATUS", F.lit("unknown")).alias("lead_status"),
+                                               F.lit(leads).cast("long").alias("leads"))
+
+
+def _sum_counts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("lead_status").agg(F.sum("leads").alias("leads"))
 
 
 def count_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Moves the leads of one micro-batch between status counts.
 
-    The touched IDs' rows in the staging versions before and after the batch
-    give a -1 for each old status and a +1 for each new one; the counts table
-    is the previous counts plus these deltas.
+    The touched leads count -1 under their stored status and +1 under their new one.
+    These changes are stored before the staging table moves on, so a batch that was
+    stopped halfway adds the same ones when it is replayed.
     """
+    if not store.has_version("status_changes", batch_id + 1):
+        fresh = stage_leads(batch, settle_ties=True)
+        known = _staging(store).read()
+        changes = _counted(fresh, 1)
+        if known is not None:
+            old = rows_of_keys(known, fresh, ["ID"])
+            changes = _counted(newest_staged(fresh.unionByName(old)), 1).unionByName(_counted(old, -1))
+        store.write("status_changes", _sum_counts(changes), version=batch_id + 1)
     merge_batch(store, batch, batch_id)
-    if store.has_version("status_counts", batch_id + 1):
-        return
-    touched = batch.where(F.col("ID").isNotNull()).select("ID").distinct()
-    after = store.read_version("lead_staging", batch_id + 1).join(touched, "ID", "left_semi")
-    delta = after.select(_status(after).alias("lead_status"), F.lit(1).alias("leads"))
-    before = store.read_version("lead_staging", batch_id) if batch_id > 0 else None
-    if before is not None:
-        old = before.join(touched, "ID", "left_semi")
-        delta = delta.unionByName(old.select(_status(old).alias("lead_status"), F.lit(-1).alias("leads")))
-
-    def update(prev):
-        parts = delta if prev is None else prev.unionByName(delta)
-        return (parts.groupBy("lead_status").agg(F.sum("leads").cast("bigint").alias("leads"))
-                .where(F.col("leads") != 0))
-
-    versioned_batch(store, "status_counts", batch_id, update)
+    folded_batch(BucketTable(store, "status_counts", ["lead_status"], buckets=1), batch_id,
+                 store.read_version("status_changes", batch_id + 1), _sum_counts)
 
 
-def lead_status_live_counts(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def lead_status_live_counts(spark: SparkSession, root: str, max_files: int | None = None, folder: str | None = None) -> DataFrame:
     """Live count of leads per current status, fed by the lead extract stream."""
-    base = run_dir(spark, "lead_status_live_counts")
+    base = folder or run_dir(spark, "lead_status_live_counts")
     store = TableStore(spark, f"{base}/tables")
     writer = stream_table(spark, root, "lead_landing", max_files).writeStream.foreachBatch(
         lambda b, i: count_batch(store, b, i))
     run_to_end(writer, f"{base}/checkpoints/counts")
-    counts = store.read("status_counts")
+    counts = BucketTable(store, "status_counts", ["lead_status"], buckets=1).read()
     if counts is None:
         return spark.createDataFrame([], "lead_status string, leads bigint")
-    return counts
+    return counts.where("leads <> 0")
 
 
 LANDING_STREAM_STAGING_SQL = "WITH" + oracle.LEAD_STAGING_CTE + "\nSELECT * FROM lead_staging"

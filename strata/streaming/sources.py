@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.operators.joins import same_key
+from strata.sources.buckets import BucketTable
 from strata.sources.store import TableStore
 from strata.sources.tables import DECLARED, table_path
 
@@ -67,16 +71,24 @@ def read_batches(store: TableStore, name: str, schema: StructType) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
-def versioned_batch(store: TableStore, name: str, batch_id: int,
-                    update: Callable[[DataFrame | None], DataFrame]) -> None:
-    """Applies one micro-batch to a stored table as table version ``batch_id + 1``.
+def folded_batch(table: BucketTable, batch_id: int, part: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Folds one micro-batch's rows into the stored rows of the same keys; all other keys stay as they are.
 
-    ``update`` maps the previous version (None before the first) to the new
-    one. If that version is already committed (the batch is being replayed
-    after a restart) nothing is done, so every batch applies exactly once.
+    ``merge`` makes the new rows of the touched keys from their stored ones and ``part``
+    together. Only the buckets of these keys are written. A batch replayed after a
+    restart is recognized by its number, so every batch applies exactly once.
     """
-    version = batch_id + 1
-    if store.has_version(name, version):
+    run = f"batch-{batch_id}"
+    if table.finished(run):
         return
-    previous = store.read_version(name, batch_id) if batch_id > 0 else None
-    store.write(name, update(previous), version=version)
+    known = table.read()
+    if known is not None:
+        part = part.unionByName(rows_of_keys(known, part, table.keys, table.null_equal))
+    table.merge(merge(part), run, check_unique=False)
+
+
+def rows_of_keys(rows: DataFrame, like: DataFrame, keys: Sequence[str], null_equal: bool = False) -> DataFrame:
+    """The rows whose keys occur in ``like``."""
+    wanted = like.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
+    same = reduce(lambda a, b: a & b, [same_key(rows[k], wanted[f"__{k}"], null_equal) for k in keys])
+    return rows.join(wanted, same, "left_semi")

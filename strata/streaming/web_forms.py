@@ -3,9 +3,12 @@
 Every job reads the submissions as a stream in arrival order, counts retried
 deliveries once (each batch is compared with the stored ids of earlier ones,
 however late a file arrives), and folds each micro-batch into a stored
-table exactly once: the table's version number is the batch's, so a batch
-replayed after a restart is recognized and skipped. Results are correct
-however late a submission arrives relative to its own submission time.
+table exactly once: a batch replayed after a restart is recognized by its
+number and skipped. Results are correct however late a submission arrives
+relative to its own submission time.
+
+``folder`` holds a job's tables and progress. A call with the folder of an
+earlier one goes on where that stopped; without it the job starts anew.
 """
 
 from __future__ import annotations
@@ -20,9 +23,10 @@ from strata.functions.text import email_key, nonblank_email_key
 from strata.plans.common import job_store
 from strata.plans.staging import current_leads
 from strata.session import run_dir
+from strata.sources.buckets import BucketTable
 from strata.sources.store import TableStore
 from strata.sources.tables import read_table
-from strata.streaming.sources import append_batch, read_batches, run_to_end, stream_table, versioned_batch
+from strata.streaming.sources import append_batch, folded_batch, read_batches, run_to_end, stream_table
 
 # A gap of more than 30 minutes starts a new session (exactly 30 continues).
 SESSION_GAP = "30 minutes"
@@ -87,33 +91,27 @@ def run_ingest(spark: SparkSession, root: str, base: str, max_files: int | None
     return store
 
 
-def web_form_stream_ingest(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def web_form_stream_ingest(spark: SparkSession, root: str, max_files: int | None = None,
+                           folder: str | None = None) -> DataFrame:
     """Ingests web-form submissions as a stream and returns the stored submissions table."""
-    store = run_ingest(spark, root, run_dir(spark, "web_form_ingest"), max_files)
+    store = run_ingest(spark, root, folder or run_dir(spark, "web_form_ingest"), max_files)
     schema = ingested(read_table(spark, root, "web_form_submissions")).select(*INGESTED_COLUMNS).schema
     return read_batches(store, "web_submissions", schema)
 
 
 # --- folding micro-batches into aggregate tables -----------------------------
 
-def _fold(spark: SparkSession, root: str, job: str, name: str, reduce_batch, merge,
-          max_files: int | None = None) -> TableStore:
-    """Streams unique submissions and folds each batch's partial aggregate into table ``name``."""
-    base = run_dir(spark, job)
+def _fold(spark: SparkSession, root: str, name: str, keys: list[str], reduce_batch, merge,
+          max_files: int | None, folder: str | None) -> DataFrame:
+    """Streams unique submissions, folds each batch's partial aggregate into table ``name`` and returns the table."""
+    base = folder or run_dir(spark, name)
     store = TableStore(spark, f"{base}/tables")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        part = reduce_batch(batch)
-        versioned_batch(store, name, batch_id, lambda prev: part if prev is None else merge(prev.unionByName(part)))
-
-    writer = _submissions(spark, root, max_files).writeStream.foreachBatch(unique_submissions(store, apply))
+    table = BucketTable(store, name, keys)
+    writer = _submissions(spark, root, max_files).writeStream.foreachBatch(
+        unique_submissions(store, lambda batch, batch_id: folded_batch(table, batch_id, reduce_batch(batch), merge)))
     run_to_end(writer, f"{base}/checkpoints/{name}")
-    return store
-
-
-def _stored(store: TableStore, name: str, empty: DataFrame) -> DataFrame:
-    df = store.read(name)
-    return empty if df is None else df
+    rows = table.read()
+    return reduce_batch(read_table(spark, root, "web_form_submissions").limit(0)) if rows is None else rows
 
 
 def hour_start(c: str):
@@ -139,11 +137,11 @@ def hourly_view(counts: DataFrame) -> DataFrame:
                          "form_name", "submissions", "late_submissions")
 
 
-def web_form_hourly_counts(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def web_form_hourly_counts(spark: SparkSession, root: str, max_files: int | None = None,
+                           folder: str | None = None) -> DataFrame:
     """Event-time hourly submission counts per form; late arrivals count in their own hour."""
-    store = _fold(spark, root, "web_form_hourly", "hourly_counts", hourly_partial, hourly_merge, max_files)
-    web = read_table(spark, root, "web_form_submissions")
-    return hourly_view(_stored(store, "hourly_counts", hourly_partial(web.limit(0))))
+    rows = _fold(spark, root, "hourly_counts", ["window_start", "form_name"], hourly_partial, hourly_merge, max_files, folder)
+    return hourly_view(rows)
 
 
 def burst_partial(batch: DataFrame) -> DataFrame:
@@ -159,12 +157,11 @@ def burst_merge(parts: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list("form_set"))).alias("form_set"))
 
 
-def burst_submitters_daily(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def burst_submitters_daily(spark: SparkSession, root: str, max_files: int | None = None,
+                           folder: str | None = None) -> DataFrame:
     """People with three or more distinct submissions from one email on one day."""
-    store = _fold(spark, root, "burst_submitters", "email_days", burst_partial, burst_merge, max_files)
-    web = read_table(spark, root, "web_form_submissions")
-    days = _stored(store, "email_days", burst_partial(web.limit(0)))
-    return days.where(F.col("submissions") >= 3).select(
+    rows = _fold(spark, root, "email_days", ["email_key", "day"], burst_partial, burst_merge, max_files, folder)
+    return rows.where(F.col("submissions") >= 3).select(
         "email_key", "day", "submissions", F.size("form_set").cast("bigint").alias("forms"))
 
 
@@ -182,12 +179,11 @@ def visitors_merge(parts: DataFrame) -> DataFrame:
     return parts.groupBy("window_start").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
-def approx_hourly_web_visitors(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def approx_hourly_web_visitors(spark: SparkSession, root: str, max_files: int | None = None,
+                               folder: str | None = None) -> DataFrame:
     """Approximate distinct people per event-time hour, from mergeable HLL sketches kept per hour."""
-    store = _fold(spark, root, "hourly_visitors", "visitor_sketches", visitors_partial, visitors_merge, max_files)
-    web = read_table(spark, root, "web_form_submissions")
-    sketches = _stored(store, "visitor_sketches", visitors_partial(web.limit(0)))
-    return sketches.select("window_start", F.hll_sketch_estimate("sketch").cast("double").alias("approx_visitors"))
+    rows = _fold(spark, root, "visitor_sketches", ["window_start"], visitors_partial, visitors_merge, max_files, folder)
+    return rows.select("window_start", F.hll_sketch_estimate("sketch").cast("double").alias("approx_visitors"))
 
 
 CONTACT_FIELDS = ["form_name", "first_name", "last_name", "company", "country", "utm_source"]
@@ -206,12 +202,11 @@ def contact_merge(parts: DataFrame) -> DataFrame:
                                           F.sum("submissions_seen").cast("bigint").alias("submissions_seen"))
 
 
-def web_contact_latest(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def web_contact_latest(spark: SparkSession, root: str, max_files: int | None = None,
+                       folder: str | None = None) -> DataFrame:
     """Per normalized email, the latest submission as a contact record, upserted every micro-batch."""
-    store = _fold(spark, root, "web_contacts", "contacts", contact_partial, contact_merge, max_files)
-    web = read_table(spark, root, "web_form_submissions")
-    contacts = _stored(store, "contacts", contact_partial(web.limit(0)))
-    return contacts.select("email_key", "latest.submission_id", "latest.submitted_at",
+    rows = _fold(spark, root, "contacts", ["email_key"], contact_partial, contact_merge, max_files, folder)
+    return rows.select("email_key", "latest.submission_id", "latest.submitted_at",
                            *[f"latest.{c}" for c in CONTACT_FIELDS], "submissions_seen")
 
 
@@ -253,7 +248,8 @@ def merge_sessions(intervals: DataFrame) -> DataFrame:
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("forms")))).alias("forms")).drop("__sid")
 
 
-def web_form_sessions(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def web_form_sessions(spark: SparkSession, root: str, max_files: int | None = None,
+                      folder: str | None = None) -> DataFrame:
     """Sessions of each person's submissions, kept current as the stream arrives.
 
     Each micro-batch is first sessionized on its own, then merged with the
@@ -261,26 +257,8 @@ def web_form_sessions(spark: SparkSession, root: str, max_files: int | None = No
     intervals), so a batch never re-reads past submissions; the sessions of
     all other emails carry over unchanged.
     """
-    base = run_dir(spark, "web_form_sessions")
-    store = TableStore(spark, f"{base}/tables")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = sessionize(batch)
-
-        def update(prev):
-            if prev is None:
-                return fresh
-            touched = fresh.select("email_key").distinct()
-            affected = prev.join(touched, "email_key", "left_semi")
-            kept = prev.join(touched, "email_key", "left_anti")
-            return kept.unionByName(merge_sessions(affected.unionByName(fresh)))
-
-        versioned_batch(store, "sessions", batch_id, update)
-
-    writer = _submissions(spark, root, max_files).writeStream.foreachBatch(unique_submissions(store, apply))
-    run_to_end(writer, f"{base}/checkpoints/sessions")
-    web = read_table(spark, root, "web_form_submissions")
-    return _stored(store, "sessions", sessionize(web.limit(0)))
+    rows = _fold(spark, root, "sessions", ["email_key"], sessionize, merge_sessions, max_files, folder)
+    return rows.select("email_key", "session_start", "session_end", "submissions", "forms")
 
 
 # --- matching submissions to CRM leads ----------------------------------------
@@ -298,14 +276,15 @@ def lead_matches(submissions: DataFrame, leads: DataFrame) -> DataFrame:
     return j.select("submission_id", matched.alias("matched_lead_id"), method.alias("match_method"))
 
 
-def web_lead_match_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def web_lead_match_stream(spark: SparkSession, root: str, max_files: int | None = None,
+                          folder: str | None = None) -> DataFrame:
     """Matches each arriving submission to a CRM lead and writes matches continuously.
 
     A join of each micro-batch with the staged leads. The lead keys (ID and
     email) are written once before the stream starts, so micro-batches read
     that narrow table instead of recomputing staging each time.
     """
-    base = run_dir(spark, "web_lead_match")
+    base = folder or run_dir(spark, "web_lead_match")
     store = TableStore(spark, f"{base}/tables")
     leads = store.write("lead_keys", current_leads(read_table(spark, root, "lead_landing")).select("ID", "EMAIL"))
     writer = _submissions(spark, root, max_files).writeStream.foreachBatch(
