@@ -18,11 +18,12 @@ from strata import schemas
 from strata.functions.keys import surrogate_key
 from strata.functions.numbers import round_plain_decimal
 from strata.functions.times import ntz
-from strata.operators.audit import Run, audit_columns, audit_names, upsert
-from strata.operators.projection import after_high_water_mark, apply_contract, stamp_lineage
+from strata.operators.audit import Run, audit_columns, upsert
+from strata.operators.projection import apply_contract, stamp_lineage
 from strata.operators.windows import latest_per_key
 from strata.plans import oracle
 from strata.plans.common import DEFAULT_RUN, inputs, job_store
+from strata.plans.models import incremental_model
 from strata.session import run_dir
 from strata.plans.staging import stage_leads, version_order
 from strata.sources.sinks import publish_view, register_table
@@ -68,22 +69,14 @@ def lead_contract_rows(staged: DataFrame, extra: dict[str, str | Column] | None
 def incremental_load(staged: DataFrame, target: DataFrame | None, run: Run = DEFAULT_RUN,
                      extra: dict[str, str | Column] | None = None, with_tag: bool = False,
                      mark=None, keys_unique: bool = False) -> DataFrame:
-    """One incremental step: mark, contract, audit, tag and upsert against one target snapshot.
-
-    The tag (``I`` for a new key, ``U`` for a known one) comes from the same
-    join as the audit columns; it is returned only with ``with_tag`` and never
-    stored. With no target every staging row enters, NULL marks included.
-    ``mark`` may pass the target's high-water mark when the caller already
-    knows it; ``keys_unique`` skips the duplicate-key check for batches whose
-    keys are unique by construction (one staging row per ID).
+    """The incremental model over staging rows under the conformed contract.
+
+    ``with_tag`` returns this run's rows alone, tagged ``I`` for a new key and ``U``
+    for a known one. With no target every staging row enters, NULL marks included.
+    ``keys_unique`` skips the duplicate-key check for one staging row per ID.
     """
-    upstream = lead_contract_rows(staged, extra)
-    batch = after_high_water_mark(upstream, target, WATERMARK, mark=mark)
-    typed = apply_contract(batch, CONTRACT + [(c, None) for c in (extra or {})])
-    audited = audit_columns(typed, target, KEY, ZONE, run, tag="change_type")
-    if with_tag:
-        return audited
-    return upsert(target, audited.drop("change_type"), [KEY], check_unique=not keys_unique)
+    return incremental_model(lead_contract_rows(staged, extra), target, CONTRACT, KEY, WATERMARK, run, ZONE,
+                             extra=list(extra or {}), mark=mark, check_unique=not keys_unique, batch_only=with_tag)
 
 
 def staged_after_mark(landing: DataFrame, target: DataFrame | None) -> tuple[DataFrame, object]:
@@ -283,20 +276,21 @@ def target_after_replay(target: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert(target, last.drop("__day", "change_type"), [KEY], check_unique=False)
 
 
-def incremental_replay_by_load_day(spark: SparkSession, root: str, first_day: str = "2024-07-01") -> DataFrame:
+def incremental_replay_by_load_day(spark: SparkSession, root: str, first_day: str = "2024-07-01",
+                                   folder: str | None = None) -> DataFrame:
     """Replays the incremental load once per load day in date order, as a daily scheduler would.
 
     All days are computed in one pass (see :func:`replay_changes`): the rows
     each day's step upserts, with that day's batch id and audit values, are
     written as a change log keyed by day, so the target as of any day
-    is the starting target overlaid with the log up to that day, and a
-    stopped replay resumes from the written log. The final target is then
+    is the starting target overlaid with the log up to that day. A replay
+    that was stopped resumes from the written log if it is called again with
+    the same ``folder``, which holds its tables. The final target is then
     written as a new table version. Per-day writes of the whole target are
     avoided: the work is one shuffle per key, not one full rewrite per day.
     """
     landing, target = inputs(spark, root, "lead_landing", "lead_target_snapshot")
-    base = run_dir(spark, "sales_lead_replay")
-    store = TableStore(spark, f"{base}/tables")
+    store = TableStore(spark, folder or run_dir(spark, "sales_lead_replay"))
     changes = store.read("sales_lead_changes")
     if changes is None:
         changes = store.write("sales_lead_changes",

@@ -192,6 +192,9 @@ def incremental_model(
     run: Run,
     zone: str = "conformed",
     extra: Sequence[str] = (),
+    mark=None,
+    check_unique: bool = True,
+    batch_only: bool = False,
 ) -> DataFrame:
     """One incremental load: high-water filter, typed contract, audit, upsert.
 
@@ -202,11 +205,16 @@ def incremental_model(
     on ``key``: untouched target rows stay as they are, matched rows are
     replaced whole, new keys are added and new columns widen the table. The
     caller reads ``target`` once and writes the result to a new location.
+
+    ``mark`` passes the target's greatest ``watermark`` if the caller knows it;
+    ``check_unique=False`` is for batches whose keys are unique by construction.
+    ``batch_only`` returns the batch with its tags in ``change_type``, to be
+    merged by the caller.
     """
-    batch = after_high_water_mark(upstream, target, watermark)
+    batch = after_high_water_mark(upstream, target, watermark, mark=mark)
     typed = apply_contract(batch, list(contract) + [(c, None) for c in extra])
-    audited = audit_columns(typed, target, key, zone, run, tag=None)
-    return upsert(target, audited, [key])
+    audited = audit_columns(typed, target, key, zone, run, tag="change_type")
+    return audited if batch_only else upsert(target, audited.drop("change_type"), [key], check_unique=check_unique)
 
 
 def run_model(spec: ModelSpec, inputs: Mapping[str, DataFrame], store: TableStore, run: Run) -> DataFrame:

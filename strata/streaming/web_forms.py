@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.payload import parse_payload
 from strata.functions.text import email_key, nonblank_email_key
-from strata.plans.common import job_store
 from strata.plans.staging import current_leads
 from strata.session import run_dir
 from strata.sources.buckets import BucketTable

@@ -131,3 +131,18 @@ def test_backfill_equals_batch_staging_with_ties(spark):
     direct = staging.stage_leads(landing.where(F.col("LOAD_DATETIME") < F.lit("2024-07-02").cast("timestamp_ntz")),
                                  settle_ties=True)
     assert sorted(map(repr, backfilled.collect())) == sorted(map(repr, direct.collect()))
+
+
+@pytest.mark.parametrize("job,sql,table", [
+    (web_forms.web_contact_latest, web_forms.WEB_CONTACT_LATEST_SQL, "web_form_submissions"),
+    (landing_stream.lead_status_live_counts, landing_stream.LEAD_STATUS_LIVE_COUNTS_SQL, "lead_landing"),
+], ids=["contacts", "status"])
+def test_a_later_call_reads_only_new_files(spark, duck, sf001, tmp_path, job, sql, table):
+    rows = pq.read_table(f"{sf001}/{table}.parquet")
+    folder, half = tmp_path / f"{table}.parquet", rows.num_rows // 2
+    folder.mkdir()
+    for start in (0, half):
+        pq.write_table(rows.slice(start, half + 1 if start else half), folder / f"part-{start}.parquet")
+        got = job(spark, str(tmp_path), folder=str(tmp_path / "state"))
+        os.truncate(folder / f"part-{start}.parquet", 0)  # reading it again would fail
+    assert_same_rows(got, sql, duck)
