@@ -1,5 +1,6 @@
 """Quality rules, line templates and source mixing on small tables, odd rows included."""
 
+import random
 import re
 from collections import Counter
 
@@ -91,6 +92,26 @@ def test_shared_passages_go_from_short_documents_but_not_from_copies(spark):
     assert out == {i: own_text(i, 1) for i in range(6)} | dict(copies)
 
 
+def test_shared_lines_go_from_copies_too(spark):
+    # Twenty texts share a footer, ten of them exist twice, and one line ends in a carriage return here and there.
+    rows = [(i, f"{own_text(i)}\nAll rights reserved by the mill" + "\r" * (i % 2)) for i in range(20)]
+    rows += [(100 + i, text) for i, text in rows[:10]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark, docs).collect()}
+    assert out == {i: own_text(i % 100) for i, _ in rows}
+
+
+def test_exact_lines_equal_a_plain_count(spark):
+    rng = random.Random(5)
+    shared = [" ".join(f"{rng.choice('bcdfg')}{rng.choice('aeiou')}{rng.choice('klmnp')}{rng.randrange(9)}x"[:3] + c for c in "abcdefg")
+              for _ in range(30)]
+    rows = [(i, "\n".join([*own_text(i).split("\n"), *rng.sample(shared, rng.randrange(4))])) for i in range(60)]
+    uses = Counter(x for _, t in rows for x in set(t.split("\n")))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark, docs, constant=1.1).collect()}
+    assert out == {i: "\n".join(x for x in t.split("\n") if uses[x] < 3) for i, t in rows}
+
+
 def test_copies_stay_whole_for_document_dedup(spark):
     docs = spark.createDataFrame([(i, PROSE) for i in range(5)], "doc_id long, text string")
     assert {r["text"] for r in line_templates.drop_recurring_lines(spark, docs).collect()} == {PROSE}
