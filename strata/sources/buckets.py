@@ -50,7 +50,7 @@ class BucketTable:
     key like any other; else it matches nothing and its rows are always added.
     """
 
-    def __init__(self, store: TableStore, name: str, keys: Sequence[str], buckets: int = 64, null_equal: bool = False):
+    def __init__(self, store: TableStore, name: str, keys: Sequence[str], buckets: int = 16, null_equal: bool = False):
         self.store, self.name, self.keys, self.null_equal = store, name, list(keys), null_equal
         self._new = {"buckets": buckets, "schema": None, "parts": {}, "rows": {}, "runs": []}
 
