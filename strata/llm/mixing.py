@@ -95,14 +95,19 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def mix_plan(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """``source, source_size, target, threshold`` for ``sized`` (``source, size, hash``, see :func:`hashed`).
+    """``source, source_size, target, threshold`` for ``sized`` (``source, size, hash``, see :func:`hashed`), stored.
 
-    ``sized`` is read several times: pass a stored table.
+    ``sized`` is read several times: pass a stored table. The plan has one row per source. Being stored, it
+    has a size that Spark knows, so a small one is broadcast and no large source is gathered in one task.
     """
-    targets = source_targets(sized, weights, share, most)
-    return targets.alias("t").join(thresholds(sized, targets).alias("b"),
-                                   F.col("t.source").eqNullSafe(F.col("b.source")), "left").select(
-        "t.source", "source_size", "target", "threshold")
+    spark = sized.sparkSession
+    folder = run_dir(spark, "mix_plan")
+    source_targets(sized, weights, share, most).write.parquet(f"{folder}/targets")
+    targets = spark.read.parquet(f"{folder}/targets")
+    targets.alias("t").join(thresholds(sized, targets).alias("b"),
+                            F.col("t.source").eqNullSafe(F.col("b.source")), "left").select(
+        "t.source", "source_size", "target", "threshold").write.parquet(f"{folder}/plan")
+    return spark.read.parquet(f"{folder}/plan")
 
 
 def apply_mix(rows: DataFrame, plan: DataFrame, key: Column) -> DataFrame:

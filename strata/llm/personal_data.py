@@ -112,8 +112,10 @@ _MORE = (
     (3, re.compile(r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ /.-][0-9]{3,4}[ .-][0-9]{3,5}")),
     (2, re.compile(r"[0-9]{4}(?:[ ./-]?[0-9]{3,6}){2,4}")),
     (3, re.compile(r"\(?[0-9]{2,4}\)?[ /.-][0-9]{3,4}[ .-][0-9]{3,5}")),
-    (0, re.compile(r"[^\s\0@<>()\[\],;:\"]+@[^\s\0@<>()\[\],;:\"]+\.\w{2,}")),
+    (0, re.compile(r"(?<![^\s\0@<>()\[\],;:\"])[^\s\0@<>()\[\],;:\"]++@[^\s\0@<>()\[\],;:\"]+\.\w{2,}")),
 )
+#: No number of any kind has more digits.
+MOST_DIGITS = 19
 
 
 def tagged_regions(spans: list[Span]) -> Iterator[tuple[int, int]]:
@@ -137,16 +139,22 @@ def _holds(kind: int, found: str) -> bool:
 
 
 def _trimmed(text: str, start: int, kind: int, end: int) -> Span:
-    """A tagged span from its first to its last character that can belong to it, with cut numbers made whole."""
+    """A tagged span from its first to its last character that can belong to it, with cut numbers made whole.
+
+    A number grows by one digit more than any may have, at most: then its check fails, however long the run is.
+    """
     first, last = ("+(0123456789", "0123456789") if kind > 1 else (_LOCAL, _LOCAL)
+    end = min(end, len(text))
     while start < end and text[start] not in first:
         start += 1
     while end > start and text[end - 1] not in last:
         end -= 1
-    while start < end and kind > 1 and text[start - 1:start] in tuple("0123456789"):
-        start -= 1
-    while start < end and kind > 1 and text[end:end + 1] in tuple("0123456789"):
-        end += 1
+    if start < end and kind > 1:
+        lowest, highest = start - MOST_DIGITS - 1, end + MOST_DIGITS + 1
+        while start > lowest and text[start - 1:start] in tuple("0123456789"):
+            start -= 1
+        while end < highest and text[end:end + 1] in tuple("0123456789"):
+            end += 1
     return start, kind, end
 
 

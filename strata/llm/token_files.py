@@ -204,11 +204,12 @@ def map_token_files(spark: SparkSession, folder: str, each: Callable[[np.ndarray
                     schema: str) -> DataFrame:
     """One row per document of the files under ``folder``: ``doc_id``, ``start`` and what ``each`` makes of its ids.
 
-    ``fields`` and ``schema`` name the same columns for Arrow and for Spark. ``start`` counts the tokens of all documents before it. Running sums take one row per file.
+    ``fields`` and ``schema`` name the same columns for Arrow and for Spark. ``start`` counts the tokens of all documents before it. The running sum
+    takes a few numbers per file, never the ids of its documents.
     """
     before = Window.orderBy("part", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    manifest = spark.read.parquet(f"{folder}/manifest").withColumn(
-        "first", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
+    manifest = spark.read.parquet(f"{folder}/manifest")
+    manifest = manifest.join(manifest.select("name", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("first")), "name")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,8 +3,10 @@
 import math
 import random
 import re
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import char_tagger, near_copies, personal_data, quality_model, vector_search
@@ -89,6 +91,23 @@ def test_tagged_numbers_count_in_any_form():
         ("phone", "15551234567"), ("phone", "49 170 1234567"), ("phone", "1 (555) 010-9999")]
 
 
+class RestlessTagger:
+    """Changes its mind every other character, so any text is full of short spans."""
+
+    def decode(self, codes):
+        return np.where(np.arange(codes.shape[1]) % 4 < 2, 4, 3)[None].repeat(len(codes), 0)
+
+
+@pytest.mark.parametrize("part", ["1", "12 ", "a1.", "1@"])
+def test_time_grows_with_the_length_of_a_text(part):
+    def seconds(n):
+        text, began = part * (n // len(part)), time.process_time()
+        personal_data.all_spans(text, RestlessTagger())
+        return time.process_time() - began
+
+    assert seconds(400_000) < 40 * seconds(40_000) + 1
+
+
 def test_personal_data_in_odd_texts(spark):
     # All addresses and numbers here are made up for the test.
     rows = [(i, f"{prose(random.Random(i), 9)} mail{i}@example.org or +1 (555) 010-{1000 + i} ok") for i in range(80)]
