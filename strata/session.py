@@ -26,9 +26,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on the cluster's shared file system")
-        path = tempfile.mkdtemp(prefix="strata-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
-        spark.conf.set(CHECKPOINT_CONF, path)
+        path = (spark.sparkContext.getCheckpointDir() or "").removeprefix("file:")
+        if not path:
+            path = tempfile.mkdtemp(prefix="strata-")
+            log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
