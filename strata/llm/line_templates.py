@@ -10,10 +10,10 @@ values too; so values that less than half of the leaf's documents have are maske
 in a second try, and half of the documents must then share the masked line.
 
 Copies of one document don't make its lines recur: exact copies count as one
-document, and near copies of another text don't count at all, since document dedup
-keeps one of each group. What recurs among the others is taken out of every
-document, copies too. Near copies are found by the smallest hashes of their
-five-word shingles: documents that share three of them in a row are compared.
+document, and so does each group of near copies, since document dedup keeps one of
+each. What recurs is taken out of every document, copies too. Near copies are found
+by the smallest hashes of their five-word shingles: documents that share three of
+them in a row are compared, and those linked through others are in one group.
 
 Defined results: null texts stay null, and lines of fewer than ``min_words``
 words recur only as they are, blank lines never. Repeated rows count as one
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.text import let
+from strata.operators.graph import connected_components
 from strata.session import run_dir
 
 #: Leading words on the path to a leaf.
@@ -35,6 +36,8 @@ DEPTH = 3
 VARIABLE = 0
 #: Words of a shingle, smallest shingle hashes kept of a text, and runs of three of them by which texts meet.
 SHINGLE, SMALLEST, RUNS = 5, 64, 16
+#: Twice the standard error of a similarity that two sketches tell.
+ERROR = 0.1
 #: Bits of the filter that picks the texts to be read again: one megabyte, however many texts there are.
 FILTER_BITS = 1 << 23
 
@@ -123,7 +126,7 @@ def recurring_lines(docs: DataFrame, lines: DataFrame, min_docs: int, min_words:
 
 
 def near_copies(texts: DataFrame, similarity: float) -> DataFrame:
-    """``node`` of the texts that share ``similarity`` of their shingles, as the sketches tell, with a different text.
+    """``node, other, share``: different texts and the share of their shingles, ``similarity`` or more, that they have in common, as the sketches tell.
 
     Each text is compared with one text of every group that shares a run with it, another one for each run.
     """
@@ -136,8 +139,22 @@ def near_copies(texts: DataFrame, similarity: float) -> DataFrame:
     bodies = texts.select("node", "sketch").join(ends, "node", "left_semi").dropDuplicates(["node"])
     both = pairs.join(bodies, "node").join(bodies.select(F.col("node").alias("other"), F.col("sketch").alias("sketch2")), "other")
     least = F.slice(F.sort_array(F.array_union("sketch", "sketch2")), 1, SMALLEST)
-    alike = both.where(let(least, lambda x: F.size(F.array_intersect(F.array_intersect(x, "sketch"), F.col("sketch2"))) >= similarity * F.size(x)))
-    return alike.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    share = let(least, lambda x: F.size(F.array_intersect(F.array_intersect(x, "sketch"), F.col("sketch2"))) / F.size(x))
+    return both.select("node", "other", share.alias("share")).where(F.col("share") >= similarity)
+
+
+def as_one_text(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """``lines`` with one ``node`` for all texts that ``pairs`` (``node``, ``other``, ``share``) of ``similarity`` link, directly or through others.
+
+    A text that falls short of a group's member by no more than ``pairs`` allow belongs to the group too: the
+    share is an estimate, and a few copies left outside would make all lines of the group recur.
+    """
+    both = pairs.unionByName(pairs.select(F.col("other").alias("node"), F.col("node").alias("other"), "share"))
+    links = both.join(both.where(F.col("share") >= similarity).select("node").distinct(), "node", "left_semi")
+    ends = links.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    groups = connected_components(ends.select("node", F.col("node").alias("label")),
+                                  links.select(F.col("node").alias("src"), F.col("other").alias("dst")))
+    return lines.join(groups, "node", "left").withColumn("node", F.coalesce("label", "node")).drop("label")
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 3, min_words: int = 3,
@@ -146,14 +163,14 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 3
 
     Adds ``n_dropped``, the number of lines taken out. A line recurs if ``min_docs`` documents
     share it, or share its form with variable fields masked, of which at least ``constant`` is left.
-    Texts of ``similarity`` to another one don't count. Parsed texts are stored once, as hashes.
+    Texts of ``similarity`` to each other count as one. Parsed texts are stored once, as hashes.
     """
     folder = run_dir(spark, "line_templates")
     parsed_documents(docs).write.parquet(f"{folder}/parsed")
     parsed = spark.read.parquet(f"{folder}/parsed").withColumn("node", F.xxhash64("sketch"))
     lines = parsed.select("doc", "node", F.inline("lines")).where("n > 0")
-    near_copies(parsed.select("node", "sketch"), similarity).write.parquet(f"{folder}/copies")
-    counted = lines.join(spark.read.parquet(f"{folder}/copies"), "node", "left_anti")
+    near_copies(parsed.select("node", "sketch"), similarity - ERROR).write.parquet(f"{folder}/copies")
+    counted = as_one_text(lines, spark.read.parquet(f"{folder}/copies"), similarity)
     found = lines.join(recurring_lines(docs, counted, min_docs, min_words, constant, folder), "line").groupBy(F.col("doc").alias("_doc")).agg(
         F.collect_set("line_no").alias("_drop"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_drop", i)), "\n")

@@ -101,6 +101,16 @@ def test_shared_lines_go_from_copies_too(spark):
     assert out == {i: own_text(i % 100) for i, _ in rows}
 
 
+def test_lines_that_only_near_copies_share_go_once_three_groups_have_them(spark):
+    footer = "All rights reserved by the mill"
+    copy = lambda i, k: own_text(i).replace(" a\n", f" {'pqr'[k]}\n")
+    rows = [(10 * i + k, copy(i, k)) for i in range(5) for k in range(3)]
+    docs = spark.createDataFrame([(i, f"{t}\n{footer}" if i < 30 else f"{t}\nOnly two groups end like this") for i, t in rows],
+                                 "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark, docs).collect()}
+    assert out == {i: t if i < 30 else f"{t}\nOnly two groups end like this" for i, t in rows}
+
+
 def test_exact_lines_equal_a_plain_count(spark):
     rng = random.Random(5)
     shared = [" ".join(f"{rng.choice('bcdfg')}{rng.choice('aeiou')}{rng.choice('klmnp')}{rng.randrange(9)}x"[:3] + c for c in "abcdefg")
