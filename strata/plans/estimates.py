@@ -105,6 +105,8 @@ def review_sample_per_country(spark: SparkSession, root: str, seed: int = 42) ->
 # --- fuzzy company duplicates ------------------------------------------------------
 
 SIMILARITY = 0.8
+# Leads of one company name that are paired with others in one place.
+LEADS_TOGETHER = 1000
 
 
 def _grams(name):
@@ -113,43 +115,64 @@ def _grams(name):
     return F.when(n < 3, F.array(name)).otherwise(F.array_distinct(grams))
 
 
-def fuzzy_company_pairs(leads: DataFrame, lookup: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """Pairs of current leads in one country whose company-name 3-gram sets have Jaccard >= ``threshold``.
+def similar_names(names: DataFrame, threshold: float) -> DataFrame:
+    """``country_iso2, name_a, name_b, parts, similarity`` of different names in one country whose 3-gram sets reach ``threshold``.
+
+    ``names`` has distinct ``country_iso2, name`` and ``parts``, of which the result holds that of ``name_b``.
 
-    An exact set-similarity self-join by prefix filtering: grams are ordered
-    from globally rarest, and two sets reaching the threshold must share one
-    of the first ``|s| - ceil(t |s|) + 1`` grams of either set. Candidates
-    come from an equi-join on (country, prefix gram), so pairs are only
-    formed between leads sharing a rare gram, and each candidate is verified
-    on the full gram sets.
+    An exact set-similarity self-join by prefix filtering: grams are ordered from globally
+    rarest, and two sets that must have two grams in common have two among the first
+    ``|s| - ceil(t |s|) + 2`` of each. So names meet by pairs of rare grams, or by one gram
+    where one is enough. The sets travel with them: each candidate is verified where it
+    arises, at the first grams that both share, and no candidate is ever shuffled.
     """
-    std = standardize_country(leads, lookup).where(F.col("country_iso2").isNotNull())
-    named = std.join(leads.select(F.col("ID").alias("lead_id"), "COMPANY"), "lead_id").select(
-        "lead_id", "country_iso2",
-        F.trim(F.regexp_replace(F.lower("COMPANY"), " +", " ")).alias("name"))
-    with_grams = named.withColumn("grams", _grams(F.col("name"))).where(F.col("grams").isNotNull())
-    exploded = with_grams.select("lead_id", "country_iso2", F.explode("grams").alias("gram"))
+    exploded = names.select("*", F.explode(_grams(F.col("name"))).alias("gram"))
     freq = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = exploded.join(freq, "gram").groupBy("lead_id", "country_iso2").agg(
-        F.array_sort(F.collect_list(F.struct("freq", "gram"))).alias("ordered"))
+    ranked = exploded.join(freq, "gram").groupBy("country_iso2", "name", "parts").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("freq", "gram"))), lambda g: g["gram"]).alias("grams"))
     num, den = int(round(threshold * 1000)), 1000
-    size = F.size("ordered")
-    prefix_len = size - F.floor((size * num + den - 1) / den) + 1
-    prefixes = ranked.select("lead_id", "country_iso2",
-                             F.explode(F.slice("ordered", 1, prefix_len.cast("int"))).alias("p")) \
-        .select("lead_id", "country_iso2", F.col("p.gram").alias("gram"))
-    a = prefixes.alias("a")
-    b = prefixes.alias("b")
-    cands = a.join(b, (F.col("a.country_iso2") == F.col("b.country_iso2")) & (F.col("a.gram") == F.col("b.gram"))
-                   & (F.col("a.lead_id") < F.col("b.lead_id"))).select(
-        F.col("a.lead_id").alias("lead_id_a"), F.col("b.lead_id").alias("lead_id_b"),
-        F.col("a.country_iso2").alias("country_iso2")).distinct()
-    ga = with_grams.select(F.col("lead_id").alias("lead_id_a"), F.col("grams").alias("ga"))
-    gb = with_grams.select(F.col("lead_id").alias("lead_id_b"), F.col("grams").alias("gb"))
-    scored = cands.join(ga, "lead_id_a").join(gb, "lead_id_b").select(
-        "lead_id_a", "lead_id_b", "country_iso2",
-        (F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb"))).cast("double").alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
+    size = F.size("grams")
+    needed = F.floor((size * num + den - 1) / den).cast("int")
+    prefixed = ranked.withColumn("needed", needed).withColumn("prefix", F.slice("grams", 1, size - F.col("needed") + 2))
+    pairs = F.flatten(F.transform("prefix", lambda g, i: F.transform(
+        F.slice("prefix", i + 2, F.size("prefix")), lambda h: F.array(g, h))))
+    single = F.when(F.col("needed") < 2, F.transform("grams", lambda g: F.array(g))).otherwise(F.array().cast("array<array<string>>"))
+    keyed = prefixed.select("country_iso2", F.explode(F.concat(pairs, single)).alias("key"), "name", "parts", "grams", "prefix")
+    a = keyed.select("country_iso2", "key", F.col("name").alias("name_a"), F.col("grams").alias("ga"), F.col("prefix").alias("pa"))
+    b = keyed.select("country_iso2", "key", F.col("name").alias("name_b"), "parts", F.col("grams").alias("gb"), F.col("prefix").alias("pb"))
+    near_size = F.least(F.size("ga"), F.size("gb")) >= threshold * F.greatest(F.size("ga"), F.size("gb")) - 1e-9
+    first_met = F.slice(F.array_intersect("pa", "pb"), 1, 2) == F.col("key")
+    shared = F.size(F.array_intersect("ga", "gb"))
+    return a.join(b, ["country_iso2", "key"]).where((F.col("name_a") < F.col("name_b")) & near_size).where(first_met).select(
+        "country_iso2", "name_a", "name_b", "parts",
+        (shared / (F.size("ga") + F.size("gb") - shared)).cast("double").alias("similarity")).where(F.col("similarity") >= threshold)
+
+
+def fuzzy_company_pairs(leads: DataFrame, lookup: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """Pairs of current leads in one country whose company-name 3-gram sets have Jaccard >= ``threshold``.
+
+    Each distinct name of a country is compared once (``similar_names``); then the leads of
+    both names are paired. The leads of a very common name are dealt over several ``parts``,
+    so no task pairs them all.
+    """
+    store = job_store(leads.sparkSession, "company_names")
+    # The company travels inside the lead's key, so that leads needn't be joined with themselves.
+    std = standardize_country(leads.select(F.struct("ID", "COMPANY").alias("ID"), "COUNTRY"), lookup)
+    named = store.write("leads", std.where(F.col("country_iso2").isNotNull()).select(
+        F.col("lead_id.ID").alias("lead_id"), "country_iso2",
+        F.trim(F.regexp_replace(F.lower("lead_id.COMPANY"), " +", " ")).alias("name")).where(F.col("name").isNotNull()))
+    names = store.write("names", named.groupBy("country_iso2", "name").agg(
+        F.ceil(F.count(F.lit(1)) / LEADS_TOGETHER).cast("int").alias("parts")))
+    same = names.select("country_iso2", F.col("name").alias("name_a"), F.col("name").alias("name_b"), "parts",
+                        F.lit(1.0).alias("similarity"))
+    near = similar_names(names, threshold).unionByName(same).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    a = named.select("country_iso2", F.col("name").alias("name_a"), F.col("lead_id").alias("a"))
+    b = named.join(names, ["country_iso2", "name"]).select(
+        "country_iso2", F.col("name").alias("name_b"), F.pmod(F.xxhash64("lead_id"), F.col("parts")).cast("int").alias("part"),
+        F.col("lead_id").alias("b"))
+    both = near.drop("parts").join(a, ["country_iso2", "name_a"]).join(b, ["country_iso2", "name_b", "part"])
+    return both.where((F.col("name_a") != F.col("name_b")) | (F.col("a") < F.col("b"))).select(
+        F.least("a", "b").alias("lead_id_a"), F.greatest("a", "b").alias("lead_id_b"), "country_iso2", "similarity")
 
 
 def lead_fuzzy_duplicate_candidates(spark: SparkSession, root: str) -> DataFrame:

@@ -142,6 +142,21 @@ def test_fuzzy_pairs_on_made_up_names(spark):
     assert got == {("L1", "L2"), ("L5", "L6")}
 
 
+def test_common_company_names_are_paired_without_moving_pairs(spark, capsys, monkeypatch):
+    # Made-up leads: 40 of one company, 5 with another spelling of it, and two names of one and the same gram.
+    names = ["Northern Mill Works"] * 40 + ["Northern Mill Works."] * 5 + ["aaa", "aaaa"]
+    leads = spark.createDataFrame([(f"L{i:02}", name, "Germany") for i, name in enumerate(names)], "ID string, COMPANY string, COUNTRY string")
+    lookup = spark.createDataFrame([("Germany", "DE", "EMEA")], "country_name string, iso2 string, sales_region string")
+    monkeypatch.setattr(estimates, "LEADS_TOGETHER", 7, raising=False)
+    pairs = estimates.fuzzy_company_pairs(leads, lookup)
+    got = [(r[0], r[1]) for r in pairs.collect()]
+    assert sorted(got) == [*itertools.combinations([f"L{i:02}" for i in range(45)], 2), ("L45", "L46")]
+    capsys.readouterr()
+    pairs.explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert moved and not any("lead_id_a" in line for line in moved)
+
+
 def test_anomalies_flag_volume_and_duplicates(spark):
     # Made-up loads on 40 Mondays: ten different rows each, but for one large load and one with repeated rows.
     rows = [(f"{week}-{i % 5 if week == 7 else i}", 7 * week) for week in range(40) for i in range(100 if week == 20 else 10)]
