@@ -9,6 +9,7 @@ columns stay readable.
 from __future__ import annotations
 
 import os
+import zlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,20 @@ def _random_keys(ids: pd.Series) -> pd.Series:
 
 _random_key = F.pandas_udf(_random_keys, BinaryType()).asNondeterministic()
 
+#: Columns of long texts. They are deflated before they are sealed, since sealed bytes can't be compressed any more.
+LONG_TEXTS = ["DESCRIPTION"]
+
+
+def _deflate(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: zlib.compress(text, 1), na_action="ignore")
+
+
+def _inflate(texts: pd.Series) -> pd.Series:
+    return texts.map(zlib.decompress, na_action="ignore")
+
+
+_deflated, _inflated = F.pandas_udf(_deflate, BinaryType()), F.pandas_udf(_inflate, BinaryType())
+
 
 class LeadKeys:
     """One key per lead ID, in a folder of its own; all NULL IDs share one."""
@@ -60,25 +75,30 @@ class LeadKeys:
 
 
 def _with_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    known = keys.select(F.col("ID").alias("__id"), F.col("lead_key").alias("__key"))
+    """The rows with ``__key``, NULL if it is gone. The narrow keys are hashed, so the wide rows are never sorted."""
+    known = keys.select(F.col("ID").alias("__id"), F.col("lead_key").alias("__key")).hint("shuffle_hash")
     return rows.join(known, rows["ID"].eqNullSafe(known["__id"]), "left").drop("__id")
 
 
 def seal(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows with their personal columns encrypted; NULL stays NULL. A row without a key raises."""
     key = F.coalesce("__key", F.raise_error(F.lit("a lead has no key")).cast("binary"))
-    sealed = lambda c: F.when(F.col(c).isNotNull(), F.aes_encrypt(F.col(c).cast("string").cast("binary"), key)).alias(c)
-    return _with_key(rows, keys).select(*[sealed(c) if c in PII_COLUMNS else F.col(c) for c in rows.columns])
+    sealed = lambda c: F.when(F.col(c).isNotNull(), F.aes_encrypt(F.col(c), key)).alias(c)
+    plain = lambda c: F.col(c).cast("string").cast("binary")
+    packed = rows.select(*[(_deflated(plain(c)) if c in LONG_TEXTS else plain(c)).alias(c) if c in PII_COLUMNS else F.col(c)
+                           for c in rows.columns])
+    return _with_key(packed, keys).select(*[sealed(c) if c in PII_COLUMNS else F.col(c) for c in rows.columns])
 
 
 def _opened(c: str) -> Column:
-    return F.try_aes_decrypt(F.col(c), F.col("__key")).cast("string")
+    return F.try_aes_decrypt(F.col(c), F.col("__key"))
 
 
 def unseal(copy: DataFrame, keys: DataFrame, schema) -> DataFrame:
     """A stored copy in the types of ``schema``; personal values whose key is gone are NULL."""
+    text = lambda c: (_inflated(_opened(c)) if c in LONG_TEXTS else _opened(c)).cast("string")
     return _with_key(copy, keys).select(*[
-        _opened(c).cast(schema[c].dataType).alias(c) if c in PII_COLUMNS else F.col(c) for c in copy.columns])
+        text(c).cast(schema[c].dataType).alias(c) if c in PII_COLUMNS else F.col(c) for c in copy.columns])
 
 
 def still_readable(copy: DataFrame, keys: DataFrame) -> DataFrame:
@@ -89,12 +109,17 @@ def still_readable(copy: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def lead_erasure_all_copies(spark: SparkSession, root: str) -> DataFrame:
-    """Stores two copies of the lead history, destroys the keys of leads whose owners asked for it, and reports what is left."""
+    """Stores two copies of the lead history, destroys the keys of leads whose owners asked for it, and reports what is left.
+
+    The later copy takes over the rows that the earlier one has sealed, so each row is sealed once.
+    """
     landing, corrections = inputs(spark, root, "lead_landing", "lead_corrections")
     store, keys = job_store(spark, "lead_history_copies"), LeadKeys(spark, run_dir(spark, "lead_keys"))
     keys.issue(landing)
-    copies = {FIRST_RUN.batch_id: landing.where(F.col("LOAD_DATETIME") < FIRST_RUN.ts()), DEFAULT_RUN.batch_id: landing}
-    stored = {name: store.write(name, seal(rows, keys.read())) for name, rows in copies.items()}
+    early = F.coalesce(F.col("LOAD_DATETIME") < FIRST_RUN.ts(), F.lit(False))
+    first = store.write(FIRST_RUN.batch_id, seal(landing.where(early), keys.read()))
+    whole = store.write(DEFAULT_RUN.batch_id, first.unionByName(seal(landing.where(~early), keys.read())))
+    stored = {FIRST_RUN.batch_id: first, DEFAULT_RUN.batch_id: whole}
     keys.destroy(corrections.where(F.col("REASON") == ERASURE_REASON))
     reports = [still_readable(copy, keys.read()).select(F.lit(name).alias("copy_id"), "*") for name, copy in stored.items()]
     return reports[0].unionByName(reports[1])

@@ -87,3 +87,19 @@ def test_keys_open_what_they_sealed_until_they_are_destroyed(spark, sf001, tmp_p
                            if c in lead_keys.PII_COLUMNS else F.col(c) for c in rows.columns])
     assert opened.exceptAll(erased).isEmpty() and opened.count() == rows.count()
     assert len(os.listdir(tmp_path / "keys")) == 1
+
+
+def test_long_texts_are_sealed_small_and_rows_are_not_sorted(spark, sf001, tmp_path, capsys):
+    rows = spark.read.schema(schemas.LANDING_SCHEMA).parquet(f"{sf001}/lead_landing.parquet")
+    keys = lead_keys.LeadKeys(spark, str(tmp_path / "keys"))
+    keys.issue(rows)
+    sealed = lead_keys.seal(rows, keys.read())
+    size = lambda table: table.agg(F.sum(F.octet_length("DESCRIPTION"))).first()[0]
+    assert size(sealed) < size(rows) / 2
+    capsys.readouterr()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more keys than fit a broadcast
+    try:
+        lead_keys.still_readable(sealed, keys.read()).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
